@@ -49,7 +49,7 @@ def null_tokens_to_null(c: str | Column) -> Column:
 def parse_compact_date(c: str | Column, what: str = "date") -> Column:
     """``yyyyMMdd`` text to a date; null stays null, malformed text fails the job."""
     c = col(c).cast("string")
-    parsed = F.try_to_date(c, F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(c, "yyyyMMdd")
     valid = c.rlike(_COMPACT_DATE) & parsed.isNotNull()
     return (F.when(c.isNull(), F.lit(None).cast("date"))
             .when(valid, parsed)

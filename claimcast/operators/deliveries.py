@@ -18,16 +18,20 @@ from claimcast.sources.tables import CLAIM_COLUMNS
 COMPARED_COLUMNS = [c for c in CLAIM_COLUMNS if c not in ("claim_id", "submitted_ts")]
 
 
-def _latest_by(df: DataFrame, order: Column, columns: Sequence[str]) -> DataFrame:
+def _latest_by(df: DataFrame, order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """Per claim id, the row with the largest ``order``; the remaining columns
+    break ties (nulls lowest), so the choice is deterministic on reruns."""
     row = F.struct(*[F.col(c) for c in columns])
-    picked = df.groupBy("claim_id").agg(F.max_by(row, order).alias("_row"))
+    rest = [F.col(c) for c in columns if c not in ("claim_id", "submitted_ts")]
+    key = F.struct(*order, *rest)
+    picked = df.groupBy("claim_id").agg(F.max_by(row, key).alias("_row"))
     return picked.select("claim_id", *[F.col(f"_row.{c}").alias(c) for c in columns if c != "claim_id"])
 
 
 def latest_per_claim(claims: DataFrame) -> DataFrame:
     """One row per claim id: the row with the latest ``submitted_ts``."""
     cols = [c for c in claims.columns]
-    return _latest_by(claims, F.col("submitted_ts"), cols).select(*cols)
+    return _latest_by(claims, [F.col("submitted_ts")], cols).select(*cols)
 
 
 def merge_deliveries(first: DataFrame, later: DataFrame) -> DataFrame:
@@ -41,8 +45,7 @@ def merge_deliveries(first: DataFrame, later: DataFrame) -> DataFrame:
     cols = list(CLAIM_COLUMNS)
     stacked = (first.select(*cols, F.lit(0).alias("_delivery"))
                .unionByName(later.select(*cols, F.lit(1).alias("_delivery"))))
-    order = F.struct(F.col("_delivery"), F.col("submitted_ts"))
-    return _latest_by(stacked, order, cols).select(*cols)
+    return _latest_by(stacked, [F.col("_delivery"), F.col("submitted_ts")], cols).select(*cols)
 
 
 def delivery_changes(first: DataFrame, later: DataFrame) -> DataFrame:
