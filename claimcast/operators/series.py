@@ -184,10 +184,10 @@ def exp_smoothing_level(monthly: DataFrame, targets: Sequence[str] = TARGETS,
     keys = list(keys)
     w = _window(keys)
     pos = monthly.select(*keys, "month", *targets,
-                         (F.row_number().over(w) - 1).alias("_t"),
-                         F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_T"))
+                         (F.row_number().over(w) - 1).alias("_pos"),
+                         F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_len"))
     decay = F.lit(1.0 - alpha)
-    age = (F.col("_T") - 1 - F.col("_t")).cast("double")
-    weight = F.when(F.col("_t") == 0, F.pow(decay, age)).otherwise(F.lit(alpha) * F.pow(decay, age))
+    age = (F.col("_len") - 1 - F.col("_pos")).cast("double")
+    weight = F.when(F.col("_pos") == 0, F.pow(decay, age)).otherwise(F.lit(alpha) * F.pow(decay, age))
     sums = [F.sum(weight * F.col(t).cast("double")).alias(t) for t in targets]
     return pos.groupBy(*keys).agg(F.max("month").alias("fitted_last_month"), *sums)
