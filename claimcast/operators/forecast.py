@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.functions.columns import clamp_non_negative, month_cos, month_sin
+from claimcast.session import ensure_checkpoint_dir
 from claimcast.operators.series import (
     GROWTH_TARGETS,
     LAGS,
@@ -180,6 +181,7 @@ def recursive_forecast(state: DataFrame, scorer: Scorer, keys: Sequence[str] = (
     when asked, the feature rows of every step.
     """
     keys = list(keys)
+    ensure_checkpoint_dir(state.sparkSession)
     state_cols = state.columns
     feats = feature_columns(targets, lags, windows, growth)
     step_rows = []

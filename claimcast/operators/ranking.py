@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcast.session import ensure_checkpoint_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -29,6 +31,7 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str],
                  .sortWithinPartitions(*full_order)
                  .withColumn("_mid", F.monotonically_increasing_id()))
     # Freeze the ids: a recomputed range partitioning could place rows differently.
+    ensure_checkpoint_dir(spark)
     ordered = ordered.checkpoint(eager=True)
     ordered = (ordered.withColumn("_part", F.shiftright("_mid", _ROW_BITS))
                       .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
