@@ -28,16 +28,16 @@ def resolve_policy_attributes(policies: DataFrame, columns: Sequence[str],
     """One row per ``policy_id``; each column keeps its value only when every
     row of that policy holds the same value (null counts as a value), else null.
 
-    A single hash aggregation with map-side combine, so a policy number that
-    repeats many times costs one partial row per task.
+    One object-hash aggregation with map-side combine: each policy keeps the
+    set of its distinct values, which stays tiny however many rows a policy
+    number repeats (a min/max over text would force a sort-based aggregate).
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in columns:
-        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"),
-                 F.count(c).alias(f"_n_{c}")]
+        aggs += [F.collect_set(c).alias(f"_set_{c}"), F.count(c).alias(f"_n_{c}")]
     grouped = policies.groupBy("policy_id").agg(*aggs)
-    agreed = [F.when((F.col(f"_lo_{c}") == F.col(f"_hi_{c}")) & (F.col(f"_n_{c}") == F.col("_rows")),
-                     F.col(f"_lo_{c}")).alias(c)
+    agreed = [F.when((F.size(f"_set_{c}") == 1) & (F.col(f"_n_{c}") == F.col("_rows")),
+                     F.col(f"_set_{c}")[0]).alias(c)
               for c in columns]
     out = [F.col("policy_id"), *agreed]
     if keep_counts:
