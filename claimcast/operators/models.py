@@ -90,9 +90,15 @@ def assemble(df: DataFrame, feature_cols: Sequence[str], out: str = "features")
                            handleInvalid="error").transform(df)
 
 
+def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with a value in every one of ``columns``."""
+    return df.dropna(subset=list(columns))
+
+
 def _training_frame(train: DataFrame, feature_cols: Sequence[str], targets: Sequence[str]) -> DataFrame:
     cols = [F.col(c).cast("double").alias(c) for c in [*feature_cols, *targets]]
-    frame = assemble(train.select(*cols), feature_cols).select("features", *targets)
+    complete = drop_incomplete(train.select(*cols), [*feature_cols, *targets])
+    frame = assemble(complete, feature_cols).select("features", *targets)
     rows = frame.count()
     parts = max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
     return frame.repartition(parts).cache()

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcast.functions.columns import month_cos, month_sin, round_half_even
+from claimcast.functions.columns import month_cos, month_sin, period_id, round_half_even
 from claimcast.operators import experience as exp
 from claimcast.operators import forecast as fc
 from claimcast.operators import models as ml
@@ -366,16 +366,14 @@ def forecast_step_features(spark: SparkSession, data_dir: str,
 
 def submission_rows(long: DataFrame) -> DataFrame:
     """``id, value`` rows of the forecast file, ordered by month then target."""
-    order = {t: i for i, t in enumerate(TARGETS)}
-    metric = F.lit(None).cast("string")
-    rank = F.lit(None).cast("int")
-    for t, name in SUBMISSION_METRICS.items():
-        metric = F.when(F.col("target") == t, F.lit(name)).otherwise(metric)
-        rank = F.when(F.col("target") == t, F.lit(order[t])).otherwise(rank)
-    ids = F.concat(F.date_format("month", "yyyy_MM"), F.lit("_"), metric)
-    return (long.select(ids.alias("id"), round_half_even("value", 2).alias("value"),
-                        "month", rank.alias("_o"))
-                .orderBy("month", "_o").select("id", "value"))
+    rows = None
+    for rank, (t, metric) in enumerate(SUBMISSION_METRICS.items()):
+        part = (long.filter(F.col("target") == t)
+                    .select(period_id("month", metric).alias("id"),
+                            round_half_even("value", 2).alias("value"), "month",
+                            F.lit(rank).alias("_o")))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.orderBy("month", "_o").select("id", "value")
 
 
 def claim_forecast_submission(spark: SparkSession, data_dir: str, out_path: str | None = None,
