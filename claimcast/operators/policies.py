@@ -19,6 +19,7 @@ from claimcast.functions.columns import (
     parse_compact_date,
 )
 from claimcast.operators.ranking import positions_within_groups
+from claimcast.operators.skew import skew_safe_join
 
 LABEL_COLUMNS = ("gender", "plan_code", "domicile")
 
@@ -135,11 +136,11 @@ def attach_policy(claims: DataFrame, policies: DataFrame,
     """Claims with the agreed attributes of their policy, plus ``policy_found``.
 
     Unmatched claims are kept with null attributes.  The lookup side has one
-    row per policy; the claim side may be skewed towards a group policy, which
-    AQE's skew-join handling splits.
+    row per policy; claims of very large (group) policies join against a
+    bounded broadcast of their policies' rows (``skew_safe_join``).
     """
     resolved = resolve_policy_attributes(policies, list(columns)).withColumn("policy_found", F.lit(True))
-    joined = claims.join(resolved, "policy_id", "left")
+    joined = skew_safe_join(claims, resolved, "policy_id", "left")
     return joined.withColumn("policy_found", F.coalesce(F.col("policy_found"), F.lit(False)))
 
 
