@@ -306,3 +306,26 @@ def length_of_stay_distribution(claims: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("claims")))
     total = F.sum("claims").over(Window.partitionBy("care_type"))
     return g.select("care_type", "stay_days", "claims", (F.col("claims") / total).alias("share"))
+
+
+def claim_development_triangle(claims: DataFrame) -> DataFrame:
+    """Paid claims by admission month and development lag in months.
+
+    A claim counts as paid in the month of its parseable payment date; its
+    approved amount is taken as the paid amount.  Cumulative columns run
+    over the lags of each admission month, the layout chain-ladder reserve
+    methods start from.  The running window is partitioned by admission
+    month, so each window holds at most one row per lag.
+    """
+    paid_ts = parse_payment_ts("paid_raw")
+    month = claim_month("admit_ts")
+    lag = F.months_between(F.trunc(F.to_date(paid_ts), "month"), month).cast("int")
+    g = (claims.filter(F.col("admit_ts").isNotNull() & paid_ts.isNotNull())
+               .groupBy(month.alias("month"), lag.alias("lag_months"))
+               .agg(F.count(F.lit(1)).alias("paid_claims"),
+                    F.coalesce(F.sum("approved_amount"), F.lit(0)).cast(MONEY).alias("paid_amount")))
+    running = Window.partitionBy("month").orderBy("lag_months").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return g.select("month", "lag_months", "paid_claims", "paid_amount",
+                    F.sum("paid_claims").over(running).cast("bigint").alias("cumulative_claims"),
+                    F.sum("paid_amount").over(running).cast(MONEY).alias("cumulative_amount"))

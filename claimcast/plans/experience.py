@@ -365,3 +365,28 @@ def monthly_experience_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     current = merge_deliveries(read_claims(spark, data_dir),
                                read_claims(spark, data_dir, "claims_resent"))
     return exp.monthly_experience(current)
+
+
+CLAIM_DEVELOPMENT_TRIANGLE_SQL = """
+WITH c AS (
+  SELECT CAST(date_trunc('month', admit_ts) AS DATE) AS month, approved_amount,
+         CASE WHEN regexp_full_match(paid_raw, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?)?')
+              THEN TRY_CAST(paid_raw AS TIMESTAMP) END AS paid_ts
+  FROM claims WHERE admit_ts IS NOT NULL),
+g AS (
+  SELECT month, CAST(date_diff('month', month, CAST(date_trunc('month', paid_ts) AS DATE)) AS INTEGER) AS lag_months,
+         COUNT(*) AS paid_claims, CAST(COALESCE(SUM(approved_amount), 0) AS DECIMAL(28,2)) AS paid_amount
+  FROM c WHERE paid_ts IS NOT NULL GROUP BY 1, 2)
+SELECT month, lag_months, paid_claims, paid_amount,
+       CAST(SUM(paid_claims) OVER (PARTITION BY month ORDER BY lag_months
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_claims,
+       CAST(SUM(paid_amount) OVER (PARTITION BY month ORDER BY lag_months
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS cumulative_amount
+FROM g
+"""
+
+
+def claim_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid claims and amounts by admission month and months to payment,
+    with running totals per admission month: the input of reserve estimates."""
+    return exp.claim_development_triangle(read_claims(spark, data_dir))

@@ -38,6 +38,8 @@ CASES = [
     ("log_claim_amounts", plans.log_claim_amounts, plans.LOG_CLAIM_AMOUNTS_SQL, None),
     ("robust_scaled_policy_amounts", plans.robust_scaled_policy_amounts,
      plans.ROBUST_SCALED_POLICY_AMOUNTS_SQL, ["policy_id"]),
+    ("claim_development_triangle", plans.claim_development_triangle,
+     plans.CLAIM_DEVELOPMENT_TRIANGLE_SQL, ["month", "lag_months"]),
 ]
 
 
