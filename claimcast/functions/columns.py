@@ -145,8 +145,3 @@ def clamp_non_negative(c: str | Column) -> Column:
 def period_id(month: str | Column, metric: str) -> Column:
     """Output id such as ``2025_08_Claim_Frequency``."""
     return F.concat(F.date_format(col(month), "yyyy_MM"), F.lit("_" + metric))
-
-
-def add_months_col(month: str | Column, n: int | Column) -> Column:
-    n = F.lit(n) if isinstance(n, int) else n
-    return F.add_months(col(month), n)
