@@ -136,11 +136,11 @@ def attach_policy(claims: DataFrame, policies: DataFrame,
     """Claims with the agreed attributes of their policy, plus ``policy_found``.
 
     Unmatched claims are kept with null attributes.  The lookup side has one
-    row per policy; claims of very large (group) policies join against a
-    bounded broadcast of their policies' rows (``skew_safe_join``).
+    row per policy; the claims of very large (group) policies are spread
+    over many tasks by a salt on the claim id (``skew_safe_join``).
     """
     resolved = resolve_policy_attributes(policies, list(columns)).withColumn("policy_found", F.lit(True))
-    joined = skew_safe_join(claims, resolved, "policy_id", "left")
+    joined = skew_safe_join(claims, resolved, "policy_id", "left", spread_by=["claim_id"])
     return joined.withColumn("policy_found", F.coalesce(F.col("policy_found"), F.lit(False)))
 
 

@@ -29,3 +29,26 @@ def test_same_rows_as_plain_join(frames, how):
     got = sorted(map(repr, skew_safe_join(fact, dim, "k", how, max_hot=10).collect()))
     want = sorted(map(repr, fact.join(dim, "k", how).collect()))
     assert got == want
+
+
+
+def test_hot_key_rows_spread_over_partitions(spark, frames):
+    fact, dim = frames
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                             "spark.sql.adaptive.enabled")}
+    # Force the shuffle join, whose partitions show where each key's rows go.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = skew_safe_join(fact, dim, "k", "left", max_hot=10, salts=8)
+        sizes = joined.rdd.mapPartitions(
+            lambda rows: [sum(1 for r in rows if r["k"] == "HOT")]).collect()
+        plain = fact.join(dim, "k", "left").rdd.mapPartitions(
+            lambda rows: [sum(1 for r in rows if r["k"] == "HOT")]).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == sum(plain) == 300
+    assert sum(1 for n in plain if n) == 1
+    assert sum(1 for n in sizes if n) > 1
+    assert max(sizes) < 300
