@@ -36,7 +36,8 @@ from claimcast.operators.series import (
     feature_columns,
 )
 
-HISTORY_TAIL = 13
+# The longest lag or window, and the month before it for growth rates.
+HISTORY_TAIL = max(*LAGS, *WINDOWS) + 1
 DEFAULT_START = _dt.date(2025, 8, 1)
 DEFAULT_HORIZON = 5
 

@@ -3,7 +3,7 @@
 One model is fitted per target on the same feature columns.  The fits of the
 different targets are independent Spark jobs and run concurrently from a
 small thread pool.  Fitted models are kept in a per-session store keyed by
-the training plan and the parameters, so scoring, importances and forecasts
+the training rows and the parameters, so scoring, importances and forecasts
 that need the same models reuse one fit.
 """
 
@@ -15,8 +15,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +30,7 @@ from claimcast.functions.columns import clamp_non_negative
 from claimcast.operators.series import TARGETS
 
 ROWS_PER_TRAINING_PARTITION = 200_000
+MOST_STORED = 32
 
 
 @dataclass(frozen=True)
@@ -98,15 +104,18 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _training_frame(train: DataFrame, feature_cols: Sequence[str], targets: Sequence[str]) -> DataFrame:
     cols = [F.col(c).cast("double").alias(c) for c in [*feature_cols, *targets]]
     complete = drop_incomplete(train.select(*cols), [*feature_cols, *targets])
-    frame = assemble(complete, feature_cols).select("features", *targets)
-    rows = frame.count()
-    parts = max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
-    return frame.repartition(parts).cache()
+    return assemble(complete, feature_cols).select("features", *targets).cache()
 
 
-def _store_key(kind: str, train: DataFrame, params, feature_cols, targets) -> tuple:
-    spark = train.sparkSession
-    return (spark.sparkContext.applicationId, kind, train.semanticHash(), astuple(params),
+def _fingerprint(frame: DataFrame) -> tuple:
+    """Row count and summed row hashes: equal for equal training rows in any order."""
+    row = F.xxhash64(vector_to_array("features"), *[c for c in frame.columns if c != "features"])
+    return tuple(frame.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first())
+
+
+def _store_key(kind: str, frame: DataFrame, params, feature_cols, targets) -> tuple:
+    spark = frame.sparkSession
+    return (spark.sparkContext.applicationId, kind, _fingerprint(frame), astuple(params),
             tuple(feature_cols), tuple(targets))
 
 
@@ -117,17 +126,20 @@ def _fit_each(frame: DataFrame, targets: Sequence[str], make) -> dict:
 
 
 def _fit_cached(kind: str, train: DataFrame, feature_cols, targets, params, make) -> dict:
-    key = _store_key(kind, train, params, feature_cols, targets)
-    with _STORE_LOCK:
-        if key in _STORE:
-            return _STORE[key]
     frame = _training_frame(train, feature_cols, targets)
     try:
-        models = _fit_each(frame, targets, make)
+        key = _store_key(kind, frame, params, feature_cols, targets)
+        with _STORE_LOCK:
+            if key in _STORE:
+                return _STORE[key]
+        parts = max(1, math.ceil(key[2][0] / ROWS_PER_TRAINING_PARTITION))
+        models = _fit_each(frame.coalesce(parts), targets, make)
     finally:
         frame.unpersist()
     with _STORE_LOCK:
         _STORE[key] = models
+        while len(_STORE) > MOST_STORED:
+            del _STORE[next(iter(_STORE))]
     return models
 
 
@@ -143,27 +155,66 @@ def fit_forest(train: DataFrame, feature_cols: Sequence[str], targets: Sequence[
     return _fit_cached("forest", train, feature_cols, targets, params, params.estimator)
 
 
-def fit_ridge(train: DataFrame, feature_cols: Sequence[str], targets: Sequence[str] = TARGETS,
-              params: RidgeParams = RidgeParams()) -> dict:
-    """One ridge regression per target, solved by MLlib's normal-equation solver.
+class RidgeModel:
+    """A fitted ridge regression that adds its prediction as a column expression."""
+
+    def __init__(self, coefficients: np.ndarray, intercept: float, features: str, prediction: str):
+        self.coefficients = Vectors.dense(coefficients)
+        self.intercept = intercept
+        self.features = features
+        self.prediction = prediction
+
+    def copy(self) -> RidgeModel:
+        return RidgeModel(self.coefficients.toArray(), self.intercept, self.features, self.prediction)
+
+    def setFeaturesCol(self, name: str) -> None:
+        self.features = name
+
+    def setPredictionCol(self, name: str) -> None:
+        self.prediction = name
 
-    MLlib minimises (1/2n) * sum(r^2) + (lambda/2) * |w|^2 after dividing the
-    label by its population deviation sigma; with unscaled features this is
-    the objective above for lambda = alpha * sigma / n.
+    def transform(self, df: DataFrame) -> DataFrame:
+        weights = F.array(*[F.lit(float(w)) for w in self.coefficients.toArray()])
+        products = F.zip_with(vector_to_array(F.col(self.features)), weights, lambda x, w: x * w)
+        return df.withColumn(self.prediction, F.aggregate(products, F.lit(self.intercept), lambda a, x: a + x))
+
+
+@dataclass(frozen=True)
+class RidgeEstimator:
+    """Ridge by QR decomposition, which stays exact where features differ widely in scale.
+
+    Each partition of the centred rows is reduced to its triangular factor, and
+    the factors to one, so only a matrix as wide as the features reaches the driver.
     """
-    stats = train.agg(F.count(F.lit(1)).alias("n"),
-                      *[F.stddev_pop(F.col(t).cast("double")).alias(t) for t in targets]).first()
-    n = int(stats["n"])
-
-    def make(t):
-        sigma = float(stats[t] or 0.0)
-        reg = params.alpha * sigma / n if n else 0.0
-        return LinearRegression(featuresCol="features", labelCol=t, predictionCol=f"pred_{t}",
-                                regParam=reg, elasticNetParam=0.0, standardization=False,
-                                fitIntercept=True, solver="normal")
-
-    key_params = RidgeParams(params.alpha)
-    return _fit_cached("ridge", train, feature_cols, targets, key_params, make)
+    label: str
+    alpha: float
+
+    def fit(self, frame: DataFrame) -> RidgeModel:
+        means = frame.agg(Summarizer.mean(F.col("features")).alias("x"), F.avg(self.label).alias("y")).first()
+        if means["x"] is None:
+            raise ValueError("no complete training rows")
+        center = np.append(means["x"].toArray(), means["y"])
+        width = len(center)
+
+        def triangle(batches, middle):
+            held = np.empty((0, width))
+            for batch in batches:
+                held = np.linalg.qr(np.vstack([held, np.stack(batch["row"]) - middle]), mode="r")
+            yield pd.DataFrame({"row": list(held)})
+
+        rows = frame.select(F.array_append(vector_to_array("features"), F.col(self.label)).alias("row"))
+        parts = rows.mapInPandas(lambda b: triangle(b, center), "row array<double>")
+        whole = parts.repartition(1).mapInPandas(lambda b: triangle(b, 0.0), "row array<double>").toPandas()
+        penalty = np.hstack([np.sqrt(self.alpha) * np.eye(width - 1), np.zeros((width - 1, 1))])
+        r = np.linalg.qr(np.vstack([np.stack(whole["row"]), penalty]), mode="r")
+        weights = np.linalg.solve(r[:width - 1, :width - 1], r[:width - 1, -1])
+        return RidgeModel(weights, float(center[-1] - center[:-1] @ weights), "features", f"pred_{self.label}")
+
+
+def fit_ridge(train: DataFrame, feature_cols: Sequence[str], targets: Sequence[str] = TARGETS,
+              params: RidgeParams = RidgeParams()) -> dict:
+    """One ridge regression per target: the exact minimiser of the objective in ``RidgeParams``."""
+    return _fit_cached("ridge", train, feature_cols, targets, params, lambda t: RidgeEstimator(t, params.alpha))
 
 
 def model_scorer(models: dict, feature_cols: Sequence[str], clamp: bool = False):

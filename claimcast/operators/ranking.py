@@ -42,8 +42,7 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str],
                               F.col("_part").alias("_o_part"), "_first",
                               F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     cond = [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group_cols] + [F.col("_part") == F.col("_o_part")]
-    # offsets has at most one row per (group, partition) boundary: bounded, so broadcast.
-    joined = ordered.join(F.broadcast(offsets), cond)
+    joined = ordered.join(offsets, cond)
     pos = (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint")
     keep = [c for c in df.columns]
     return joined.select(*keep, pos.alias(name))

@@ -382,7 +382,8 @@ def claim_forecast_submission(spark: SparkSession, data_dir: str, out_path: str
     (five months of frequency, severity and total), returned as read back."""
     # The policy file is read and validated (dates parse strictly) as part of
     # the job; its rows do not enter the forecast.
-    typed_policies(read_policies(spark, data_dir)).agg(F.count(F.lit(1))).collect()
+    # Counting the dates themselves keeps Spark from leaving out their parsing.
+    typed_policies(read_policies(spark, data_dir)).agg(F.count("birth_date"), F.count("effective_date")).collect()
     long, _ = boosted_forecast(spark, data_dir, params)
     path = out_path or scratch_path(spark, "forecast-csv")
     write_forecast_csv(submission_rows(long), path, single_file=True)

@@ -44,7 +44,8 @@ def build_session(master: str = "local[*]", app_name: str = "claimcast",
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """True for one process on one machine; ``local-cluster`` has separate executors."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -7,6 +7,7 @@ Boosted models use 10 trees here to keep the suite fast; the jobs default to
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -107,6 +108,42 @@ def test_ridge_policy_model_equals_closed_form(spark, odd_dir):
     assert np.allclose([got[t] for t in terms], want, rtol=1e-6, atol=1e-3)
 
 
+def _exact_ridge(x: list[list[float]], y: list[float], alpha: int) -> list[float]:
+    """Intercept and weights from the normal equations in rational numbers."""
+    rows = [[Fraction(1), *map(Fraction, r)] for r in x]
+    n = len(rows[0])
+    system = [[sum(r[i] * r[j] for r in rows) + (alpha if i == j > 0 else 0) for j in range(n)]
+              + [sum(r[i] * Fraction(v) for r, v in zip(rows, y))] for i in range(n)]
+    for i in range(n):
+        pivot = next(k for k in range(i, n) if system[k][i])
+        system[i], system[pivot] = system[pivot], system[i]
+        system[i] = [v / system[i][i] for v in system[i]]
+        for k in range(n):
+            if k != i and system[k][i]:
+                system[k] = [a - system[k][i] * b for a, b in zip(system[k], system[i])]
+    return [float(r[-1]) for r in system]
+
+
+def test_ridge_on_monthly_features_is_the_exact_minimiser(spark, small_dir):
+    train = fp.series_features_gapfree(spark, small_dir).cache()
+    rows = train.toPandas()
+    x = rows[list(fp.FEATURES)].to_numpy(float)
+    models = ml.fit_ridge(train, fp.FEATURES)
+    for target in ("frequency", "severity", "total_amount"):
+        want = _exact_ridge(x.tolist(), rows[target].astype(float).tolist(), 1)
+        fitted = models[target].intercept + x @ models[target].coefficients.toArray()
+        assert np.allclose(fitted, want[0] + x @ np.array(want[1:]), rtol=1e-8)
+
+
+def test_models_follow_changed_rows_at_the_same_path(spark, tmp_path):
+    path = str(tmp_path / "train")
+    spark.createDataFrame([(float(i), 2.0 * i) for i in range(9)], "x double, y double").write.parquet(path)
+    first = ml.fit_ridge(spark.read.parquet(path), ["x"], ["y"], ml.RidgeParams(0.0))["y"]
+    spark.createDataFrame([(float(i), 5.0 * i) for i in range(9)], "x double, y double").write.mode("overwrite").parquet(path)
+    second = ml.fit_ridge(spark.read.parquet(path), ["x"], ["y"], ml.RidgeParams(0.0))["y"]
+    assert np.allclose([first.coefficients[0], second.coefficients[0]], [2, 5])
+
+
 def test_ridge_forecast_shape_and_sign(spark, small_dir):
     df = fp.ridge_claim_forecast(spark, small_dir).toPandas()
     assert len(df) == 15 and (df["value"] >= 0).all()
