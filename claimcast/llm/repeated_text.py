@@ -2,7 +2,7 @@
 
 Suffixes are compared by sampled positions.  In each window of ``length`` bytes
 the smallest hash of a shorter string marks an anchor, so two equal windows have
-the same anchor at the same place, and anchors are about a hundred bytes apart.
+the same anchor at the same place, and anchors are about fifty bytes apart.
 Anchors are grouped by Spark's own external sort.  Where the whole surroundings
 of an anchor occur twice, all windows around it are repeats.  Only where
 surroundings differ, at the ends of shared passages, are single windows matched.
@@ -130,7 +130,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     remaining bytes.  Strings never cross texts and are judged on the input.  Null texts are
     empty; shorter texts stay whole.  Ids must be unique.
     """
-    sample = length // 3
+    sample = length * 3 // 4
     reach = length - sample
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     found = stored(_find_anchors(texts, length, sample), "anchors")
