@@ -22,9 +22,9 @@ from claimcast.llm.byte_hash import balanced, shingle_sets
 from claimcast.llm.link_groups import bucket_components
 from claimcast.llm.tables import read_table, stored
 
-COORDINATES = 24
-# A pair of similarity 0.8 agrees on fewer of 24 coordinates with a probability of 6e-6.
-LEAST_MATCHES = 10
+COORDINATES = 48
+# A pair of similarity 0.8 agrees on fewer of 48 coordinates with a probability of 3e-6.
+LEAST_MATCHES = 25
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
