@@ -2,19 +2,26 @@
 
 Similar rows meet in buckets.  Large groups of copies share their buckets, so
 all pairs of a bucket are never listed.  Each row is first compared with its
-bucket's smallest row.  That joins almost every group; rows whose bucket then
-still spans several components are compared across those components.
+bucket's smallest row.  That joins most of each group.  Rows outside the largest
+component of their bucket are then searched against the others: as joined pairs
+where those are few, and in blocks of rows where a group is large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimcast.llm.byte_hash import shingle_sets
 from claimcast.llm.tables import stored
 
+BLOCK = 1000
+MOST_PAIRS = 2000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component (smallest node reachable) for all nodes of ``links`` (a, b).
@@ -41,29 +48,76 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def bucket_components(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def search_in_blocks(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of a minor row and another row of its region with similar shingle sets.
+
+    ``rows`` has region, node, component, minor, blocks and minor_blocks.  Both sides are
+    dealt into blocks of about BLOCK rows, so a task holds two blocks whatever the group's
+    size.  Rows of one component are not paired.
+    """
+    def compare(minors: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(minors) and len(others):
+            sets = [s for _, s in shingle_sets([t.lower() for t in [*minors["text"], *others["text"]]], width)]
+            sizes = np.array([len(s) for s in sets])
+            shingles, ids = np.unique(np.concatenate(sets), return_inverse=True)
+            ends = np.cumsum(sizes)
+            rest, starts = ids[ends[len(minors) - 1]:], ends[len(minors) - 1:-1] - ends[len(minors) - 1]
+            other_nodes, other_components = others["node"].to_numpy(), others["component"].to_numpy()
+            held = np.zeros(len(shingles), np.int32)
+            for i, (node, component) in enumerate(zip(minors["node"], minors["component"], strict=True)):
+                own = ids[ends[i] - sizes[i]:ends[i]]
+                held[own] = 1
+                both = np.add.reduceat(held[rest], starts)
+                held[own] = 0
+                similar = 100 * both >= percent * (sizes[i] + sizes[len(minors):] - both)
+                found += [(node, other) for other in other_nodes[similar & (other_components != component)]]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    placed = rows.join(texts.select("node", F.col("text").cast("binary").alias("text")), "node")
+
+    def dealt(side: DataFrame, own: str, other: str, own_block: str, other_block: str) -> DataFrame:
+        # New column identities, since both sides come from the same rows.
+        return side.select(*(F.col(c).alias(c) for c in ("region", "node", "component", "text")),
+                           F.pmod(F.xxhash64("node"), F.col(own)).alias(own_block),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)).alias(other_block))
+
+    keys = ["region", "minor_block", "block"]
+    minors = dealt(placed.filter("minor"), "minor_blocks", "blocks", "minor_block", "block").groupBy(*keys)
+    others = dealt(placed, "blocks", "minor_blocks", "block", "minor_block").groupBy(*keys)
+    return minors.cogroup(others).applyInPandas(compare, "a bigint, b bigint")
+
+
+def bucket_components(buckets: DataFrame, texts: DataFrame, width: int, percent: int,
+                      confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """node and component of the rows that ``buckets`` (key, node) bring together.
 
-    ``confirm`` takes pairs (a, b) and returns those that are really similar.  No confirmed
-    link between rows of a bucket is missed, except where both rows are in one component
-    already.  Rows without a link are absent.
+    ``confirm`` takes pairs (a, b) and returns those whose ``width``-word shingle sets are
+    similar to ``percent``; ``texts`` has node and text.  No link between rows of a bucket is
+    missed, except where both rows are in one component already.  Rows without a link are
+    absent.  Nodes are bigint.
     """
     heads = buckets.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
     shared = stored(buckets.join(heads.select("key", "head"), "key"), "shared-buckets")
     tested = shared.filter("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(confirm(tested), "similar-pairs")
-    groups = connected_components(links)
+    groups = connected_components(stored(confirm(tested), "similar-pairs"))
 
-    placed = shared.join(groups, "node", "left").select(
-        "key", "node", "head", F.coalesce("component", "node").alias("component"))
+    placed = shared.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
-    split = stored(placed.join(largest.filter("parts > 1").select("key", F.col("top.component").alias("main")), "key"), "split-buckets")
-    minor = split.filter("component != main and node != head").select(
-        "key", F.col("node").alias("x"), F.col("component").alias("of"))
-    across = minor.join(split.filter("node != head"), "key").filter(
-        (F.col("of") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("node"))))
-    more = stored(confirm(across.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()), "similar-pairs")
+    # Buckets with the same largest component form a region; two rows alone were compared above.
+    split = largest.filter("parts > 1").select("key", F.col("top.component").alias("region"))
+    members = placed.join(split, "key").select("region", "node", "component").distinct().withColumn(
+        "minor", F.col("component") != F.col("region"))
+    regions = members.groupBy("region").agg(F.count("*").alias("n"), F.sum(F.col("minor").cast("bigint")).alias("m")).filter("n > 2")
+    rows = stored(members.join(regions, "region").select(
+        "region", "node", "component", "minor", (F.col("n") * F.col("m") > MOST_PAIRS).alias("large"),
+        F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil(F.col("m") / BLOCK).alias("minor_blocks")), "split-regions")
+    few = rows.filter("not large")
+    joined = few.filter("minor").select("region", F.col("node").alias("x"), F.col("component").alias("of")).join(few, "region").filter(
+        "of != component and (not minor or x < node)").select(F.col("x").alias("a"), F.col("node").alias("b"))
+    found = joined.unionByName(search_in_blocks(rows.filter("large"), texts, width, percent))
+    more = stored(confirm(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "similar-pairs")
     if more.isEmpty():
         return groups
     return connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))

@@ -108,7 +108,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
             & (F.size(F.array_intersect("s_a", "s_b")) >= LEAST_MATCHES))
         return similar_pairs(near.select("a", "b"), candidates, width, percent)
 
-    groups = bucket_components(buckets, confirm)
+    groups = bucket_components(buckets, candidates, width, percent, confirm)
     labels = classes.join(groups, "node", "left").select("shingle_set", F.coalesce("component", "node").alias("component"))
     found = signed.join(labels, "shingle_set", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))

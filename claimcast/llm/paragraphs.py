@@ -79,7 +79,7 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = 10, percent: int = 8
     candidates = stored(texts.join(places.groupBy("id").agg(F.collect_list(F.struct("node", "paragraph")).alias("places")), "id")
                         .select(F.split("text", "\n").alias("lines"), F.explode("places").alias("place"))
                         .select("place.node", F.get("lines", F.col("place.paragraph")).alias("text")), "paragraph-texts")
-    groups = bucket_components(buckets, lambda pairs: similar_pairs(pairs, candidates, SHINGLE, percent))
+    groups = bucket_components(buckets, candidates, SHINGLE, percent, lambda pairs: similar_pairs(pairs, candidates, SHINGLE, percent))
 
     grouped = classes.join(groups, "node", "left").select("node", "first", "copies", F.coalesce("component", "node").alias("group_id"))
     firsts = grouped.groupBy("group_id").agg(F.min("first").alias("kept"), F.sum("copies").alias("n")).filter("n > 1")

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+from claimcast.llm import link_groups
 from claimcast.llm.near_duplicates import near_duplicate_groups
 from claimcast.llm.paragraphs import repeated_paragraphs
 from claimcast.llm.repeated_text import remove_repeats
@@ -75,3 +76,13 @@ def test_repeated_paragraphs(spark):
     rows = repeated_paragraphs(docs).collect()
     assert {(r.doc_id, r.paragraph, r.kept) for r in rows} == {(0, 1, True), (1, 0, False), (2, 0, True), (3, 1, False)}
     assert len({r.group_id for r in rows}) == 2
+
+
+def test_large_groups_are_searched_in_blocks(spark, monkeypatch):
+    """The same groups come out when every group counts as large and blocks are small."""
+    texts = _documents(4)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = {tuple(r) for r in near_duplicate_groups(docs).collect()}
+    monkeypatch.setattr(link_groups, "MOST_PAIRS", 0)
+    monkeypatch.setattr(link_groups, "BLOCK", 3)
+    assert {tuple(r) for r in near_duplicate_groups(docs).collect()} == whole
