@@ -2,7 +2,7 @@
 
 A claim delivery may repeat a claim id (resubmissions and corrections).  The
 current version of a claim is chosen with one grouped ``max_by`` per claim
-id, a hash aggregation with map-side combine, so a claim id repeated many
+id, an aggregation with map-side combine, so a claim id repeated many
 times never gathers its rows in one place.
 """
 
