@@ -25,7 +25,8 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|iframe|svg|textarea|select|title|object)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*+>?"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+(?=>)|[^>]*+)>"
+    r"|</?[a-zA-Z][^<>]*+\Z"
     r"|([^<]+|<)", re.DOTALL | re.IGNORECASE)
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _MARKS = re.compile(r"[.,;:!?…、。，！？]")

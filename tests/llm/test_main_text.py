@@ -19,6 +19,11 @@ def test_running_text_wins_without_article_tags():
     assert main_text(page) == "\n\n".join([text.strip()] * 2)
 
 
+def test_unclosed_quotes_and_tags():
+    assert main_text("<p>Some text.</p><a " + '"x" ' * 60 + "'") == "Some text."
+    assert main_text('<p class="x>Some text.</p>') == "Some text."
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "", "x"), (3, "u", "<p", "x"), (4, "u", "plain & text", "x"), (4, "u", "plain & text", "x")],
                                   "page_id long, url string, html string, text string")
