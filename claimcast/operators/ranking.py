@@ -4,7 +4,8 @@ Rows are range-partitioned on (group, order) and sorted within partitions;
 ``monotonically_increasing_id`` then carries each row's partition and
 position, and a small table of per-partition counts (at most partitions +
 groups rows) turns local positions into positions within the group.  A hot
-group spreads over as many partitions as its values need.
+group spreads over as many partitions as its values need.  Quantiles count
+equal values before the shuffle, so one frequent value is a single row there.
 """
 
 from __future__ import annotations
@@ -19,33 +20,42 @@ from claimcast.session import ensure_checkpoint_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def positions_within_groups(df: DataFrame, group_cols: Sequence[str],
-                            order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add ``name``: the 0-based position of each row within its group when
-    the group is sorted by ``order``."""
-    spark = df.sparkSession
-    group_cols = list(group_cols)
+def _range_placed(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` range-partitioned by group and order, with each row's partition (``_part``)
+    and its position there (``_pos``)."""
     full_order = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = (df.repartitionByRange(n_parts, *full_order)
                  .sortWithinPartitions(*full_order)
                  .withColumn("_mid", F.monotonically_increasing_id()))
     # Freeze the ids: a recomputed range partitioning could place rows differently.
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = ordered.checkpoint(eager=True)
-    ordered = (ordered.withColumn("_part", F.shiftright("_mid", _ROW_BITS))
-                      .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
-    per_part = (ordered.groupBy(*group_cols, "_part")
-                       .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(*[F.col(g).alias(f"_o_{g}") for g in group_cols],
-                              F.col("_part").alias("_o_part"), "_first",
-                              F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    return (ordered.withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+                   .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)).drop("_mid"))
+
+
+def _join_offsets(placed: DataFrame, per_part: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Add ``_before`` and ``_total``: the sum of ``_held`` over the group's earlier
+    partitions, and over all of them."""
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(*[F.col(g).alias(f"_o_{g}") for g in group_cols], F.col("_part").alias("_o_part"),
+                              *[c for c in per_part.columns if c not in ("_part", "_held", *group_cols)],
+                              F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"),
+                              F.sum("_held").over(group).alias("_total"))
     cond = [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in group_cols] + [F.col("_part") == F.col("_o_part")]
-    joined = ordered.join(offsets, cond)
-    pos = (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint")
-    keep = [c for c in df.columns]
-    return joined.select(*keep, pos.alias(name))
+    return placed.join(offsets, cond)
+
+
+def positions_within_groups(df: DataFrame, group_cols: Sequence[str],
+                            order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add ``name``: the 0-based position of each row within its group when
+    the group is sorted by ``order``."""
+    placed = _range_placed(df, group_cols, order)
+    per_part = placed.groupBy(*group_cols, "_part").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_held"))
+    pos = (F.col("_before") + F.col("_pos") - F.col("_first")).cast("bigint")
+    return _join_offsets(placed, per_part, group_cols).select(*df.columns, pos.alias(name))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,
@@ -56,28 +66,25 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,
     Returns one row per group with one column per entry of ``probs``.
     """
     group_cols = list(group_cols)
-    vals = df.filter(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_x"))
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = counts.select(*group_cols, "_n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_q"), F.lit(float(p)).alias("_p")) for name, p in probs.items()]))
-        .alias("_w")).select(*group_cols, "_n", "_w._q", "_w._p")
-    wanted = wanted.withColumn("_at", F.col("_p") * (F.col("_n") - 1))
-    wanted = (wanted.withColumn("_lo", F.floor("_at").cast("bigint"))
-                    .withColumn("_hi", F.least(F.ceil("_at").cast("bigint"), F.col("_n") - 1))
-                    .withColumn("_frac", F.col("_at") - F.floor("_at")))
-    ranked = positions_within_groups(vals, group_cols, [F.col("_x").asc()], "_r")
-    needed = wanted.select(*[F.col(g).alias(f"_k_{g}") for g in group_cols],
-                           F.explode(F.array("_lo", "_hi")).alias("_kr")).distinct()
-    picked = ranked.join(needed, [F.col(g).eqNullSafe(F.col(f"_k_{g}")) for g in group_cols]
-                         + [F.col("_r") == F.col("_kr")], "left_semi")
-    lo = picked.select(*[F.col(g).alias(f"_l_{g}") for g in group_cols],
-                       F.col("_r").alias("_lr"), F.col("_x").alias("_lx"))
-    hi = picked.select(*[F.col(g).alias(f"_h_{g}") for g in group_cols],
-                       F.col("_r").alias("_hr"), F.col("_x").alias("_hx"))
-    joined = (wanted.join(lo, [F.col(g).eqNullSafe(F.col(f"_l_{g}")) for g in group_cols]
-                          + [F.col("_lo") == F.col("_lr")])
-                    .join(hi, [F.col(g).eqNullSafe(F.col(f"_h_{g}")) for g in group_cols]
-                          + [F.col("_hi") == F.col("_hr")]))
-    q = F.col("_lx") + (F.col("_hx") - F.col("_lx")) * F.col("_frac")
-    return (joined.groupBy(*group_cols)
-                  .agg(*[F.max(F.when(F.col("_q") == name, q)).alias(name) for name in probs]))
+    counted = (df.filter(F.col(value).isNotNull())
+                 .groupBy(*group_cols, F.col(value).cast("double").alias("_x")).agg(F.count(F.lit(1)).alias("_c")))
+    placed = _range_placed(counted, group_cols, [F.col("_x").asc()])
+    per_part = placed.groupBy(*group_cols, "_part").agg(F.sum("_c").alias("_held"))
+    up_to = F.sum("_c").over(Window.partitionBy(*group_cols, "_part").orderBy("_pos"))
+    ranked = _join_offsets(placed.withColumn("_up_to", up_to), per_part, group_cols)
+    end = F.col("_before") + F.col("_up_to")
+
+    def at_rank(rank: Column) -> Column:
+        """The value that holds this 0-based rank of its group."""
+        return F.max(F.when((rank < end) & (rank >= end - F.col("_c")), F.col("_x")))
+
+    def position(n: str, p: float) -> Column:
+        return F.lit(float(p)) * (F.col(n) - 1)
+
+    picked = ranked.groupBy(*group_cols).agg(
+        F.max("_total").alias("_n"),
+        *[at_rank(F.floor(position("_total", p))).alias(f"_lo_{name}") for name, p in probs.items()],
+        *[at_rank(F.ceil(position("_total", p))).alias(f"_hi_{name}") for name, p in probs.items()])
+    return picked.select(*group_cols, *[
+        (F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))
+         * (position("_n", p) - F.floor(position("_n", p)))).alias(name) for name, p in probs.items()])

@@ -2,15 +2,14 @@
 
 One group policy can carry a large fraction of all claims.  A claim-grain
 shuffle join would send all of that policy's claims to one task.  Here, the
-keys holding at least ``1 / max_hot`` of the fact rows are found with a
-partial aggregation over the key column alone.  There can be at most
+keys holding at least ``1 / max_hot`` of the fact rows are found with one
+partial aggregation over the key column alone, kept for both join sides.  There can be at most
 ``max_hot`` such keys, so they are a broadcast of proven size.
 
-The join itself is salted: a fact row of a hot key gets a salt in
-``[0, salts)`` from a hash of the row, every other row gets salt 0, and the
+The join itself is salted: a fact row of a hot key or without a key gets a salt
+in ``[0, salts)`` from a hash of the row, every other row gets salt 0, and the
 dimension rows of the hot keys are repeated once per salt.  One join on
-(key, salt) then spreads each hot key over ``salts`` partitions while the
-fact table is read once.  The dimension side grows by at most
+(key, salt) then spreads each hot key over ``salts`` partitions.  The dimension side grows by at most
 ``max_hot * (salts - 1)`` rows.  Spark still picks the join strategy by
 size, and AQE can still split what remains uneven.
 """
@@ -22,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimcast.session import ensure_checkpoint_dir
+
 DEFAULT_MAX_HOT = 1000
 SALT = "_salt"
 _HOT = "_hot"
@@ -29,12 +30,10 @@ _HOT = "_hot"
 
 def hot_keys(fact: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
     """Keys holding at least 1/max_hot of the fact rows: at most ``max_hot`` rows."""
-    counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    threshold = total.select(F.greatest(F.lit(1.0), F.col("_total") / F.lit(float(max_hot))).alias("_t"))
-    # Single-row threshold; compared to every count without a join.
-    limit = threshold.first()["_t"]
-    return counts.filter(F.col("_n") >= F.lit(limit)).select(key)
+    ensure_checkpoint_dir(fact.sparkSession)
+    counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.filter(F.col("_n") >= max(1.0, total / max_hot)).select(key)
 
 
 def _default_salts(fact: DataFrame) -> int:
@@ -59,7 +58,7 @@ def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
     # The salt depends only on the row's values, so a retried task salts alike.
     row_hash = F.xxhash64(*[F.col(c) for c in (spread_by or fact.columns)])
     salted_fact = (fact.join(hot, key, "left")
-                       .withColumn(SALT, F.when(F.col(_HOT), F.pmod(row_hash, F.lit(n)))
+                       .withColumn(SALT, F.when(F.col(_HOT) | F.col(key).isNull(), F.pmod(row_hash, F.lit(n)))
                                           .otherwise(F.lit(0).cast("long")))
                        .select(*fact.columns, SALT))
     salt_values = F.when(F.col(_HOT), F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))) \

@@ -353,7 +353,7 @@ def robust_scaled_policy_amounts(spark: SparkSession, data_dir: str) -> DataFram
 
 MONTHLY_EXPERIENCE_LATEST_SQL = f"""
 WITH u AS (SELECT *, 0 AS d FROM claims UNION ALL SELECT *, 1 AS d FROM claims_resent),
-r AS (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY d DESC, submitted_ts DESC NULLS LAST, policy_id DESC NULLS LAST, admit_ts DESC NULLS LAST, discharge_ts DESC NULLS LAST, paid_raw DESC NULLS LAST, settlement DESC NULLS LAST, care_type DESC NULLS LAST, icd_code DESC NULLS LAST, approved_amount DESC NULLS LAST, hospital_cost DESC NULLS LAST) AS rn FROM u),
+r AS (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY d DESC, submitted_ts DESC NULLS LAST, policy_id DESC NULLS LAST, admit_ts DESC NULLS LAST, approved_amount DESC NULLS LAST, hospital_cost DESC NULLS LAST) AS rn FROM u),
 claims AS (SELECT * FROM r WHERE rn = 1)
 SELECT {_monthly_select()} FROM claims WHERE admit_ts IS NOT NULL GROUP BY {_MONTH}
 """
@@ -362,8 +362,8 @@ SELECT {_monthly_select()} FROM claims WHERE admit_ts IS NOT NULL GROUP BY {_MON
 def monthly_experience_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly experience on the current claim state: both deliveries merged,
     later versions winning and resubmissions removed."""
-    current = merge_deliveries(read_claims(spark, data_dir),
-                               read_claims(spark, data_dir, "claims_resent"))
+    current = merge_deliveries(read_claims(spark, data_dir), read_claims(spark, data_dir, "claims_resent"),
+                               ["claim_id", "submitted_ts", "policy_id", "admit_ts", "approved_amount", "hospital_cost"])
     return exp.monthly_experience(current)
 
 

@@ -2,7 +2,8 @@
 
 Files are bound to a fixed schema **by column name**, never by position, so a
 delivery with extra or reordered columns reads the same.  Parquet and headed
-CSV files are both accepted; CSV cells are read as text and cast by name.
+CSV files are both accepted; in CSV files, missing-value marks become null in
+every column before the cells are cast.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from claimcast.functions.columns import (
     parse_compact_date,
     parse_payment_ts,
 )
+from claimcast.session import path_exists
 
 POLICY_RAW_SCHEMA = T.StructType([
     T.StructField("policy_id", T.StringType()),
@@ -40,6 +42,21 @@ CLAIM_RAW_SCHEMA = T.StructType([
     T.StructField("submitted_ts", T.TimestampNTZType()),
 ])
 
+POLICY_END_SCHEMA = T.StructType([
+    T.StructField("policy_id", T.StringType()),
+    T.StructField("ended_raw", T.StringType()),
+])
+
+CLAIM_PAYMENT_SCHEMA = T.StructType([
+    T.StructField("claim_id", T.LongType()),
+    T.StructField("payment_no", T.IntegerType()),
+    T.StructField("payment_date", T.DateType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
+])
+
+# Columns that a file may lack; they are null then.
+OPTIONAL_COLUMNS = ("submitted_ts",)
+
 CLAIM_COLUMNS = [f.name for f in CLAIM_RAW_SCHEMA.fields]
 POLICY_COLUMNS = [f.name for f in POLICY_RAW_SCHEMA.fields]
 
@@ -85,12 +102,14 @@ def bind_by_name(df: DataFrame, schema: T.StructType,
     """Select the schema's columns by name and cast each to its type.
 
     ``renames`` maps alternative header names onto schema names.  A column of
-    the schema that the file lacks is an error; extra columns are dropped.
+    the schema that the file lacks is an error, unless it is one of
+    ``OPTIONAL_COLUMNS``; extra columns are dropped.
     """
     if renames:
         present = {c: renames[c] for c in df.columns if c in renames}
         if present:
             df = df.withColumnsRenamed(present)
+    df = df.withColumns({c: F.lit(None) for c in OPTIONAL_COLUMNS if c in schema.names and c not in df.columns})
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"input lacks required columns: {missing}")
@@ -98,9 +117,14 @@ def bind_by_name(df: DataFrame, schema: T.StructType,
 
 
 def _read_any(spark: SparkSession, path: str) -> DataFrame:
-    if path.endswith(".csv") or path.endswith(".csv/"):
-        # All cells as text; types come from bind_by_name.
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """A Parquet file, or a headed CSV file as text with its missing-value marks as nulls.
+
+    Cells may hold line breaks, so Spark can't split a CSV file: large exports
+    should come as several files in one folder.
+    """
+    if path.rstrip("/").endswith(".csv"):
+        cells = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
+        return cells.select(*[null_tokens_to_null(F.col(f"`{c}`")).alias(c) for c in cells.columns])
     return spark.read.parquet(path)
 
 
@@ -108,18 +132,34 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def _read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """``name``.parquet of a data folder, or ``name``.csv if only that exists."""
+    path, csv = table_path(base_dir, name), f"{base_dir.rstrip('/')}/{name}.csv"
+    return _read_any(spark, csv if not path_exists(spark, path) and path_exists(spark, csv) else path)
+
+
 def read_policies(spark: SparkSession, base_dir: str, name: str = "policies") -> DataFrame:
     """The policy file as raw text columns, bound by name."""
-    return bind_by_name(_read_any(spark, table_path(base_dir, name)), POLICY_RAW_SCHEMA,
+    return bind_by_name(_read_table(spark, base_dir, name), POLICY_RAW_SCHEMA,
                         POLICY_EXPORT_HEADERS)
 
 
 def read_claims(spark: SparkSession, base_dir: str, name: str = "claims") -> DataFrame:
     """A claim delivery with its stored types, bound by name."""
-    return bind_by_name(_read_any(spark, table_path(base_dir, name)), CLAIM_RAW_SCHEMA,
+    return bind_by_name(_read_table(spark, base_dir, name), CLAIM_RAW_SCHEMA,
                         CLAIM_EXPORT_HEADERS)
 
 
+def read_policy_ends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First days without cover, bound by name."""
+    return bind_by_name(_read_table(spark, base_dir, "policy_ends"), POLICY_END_SCHEMA)
+
+
+def read_claim_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The payment ledger, bound by name."""
+    return bind_by_name(_read_table(spark, base_dir, "claim_payments"), CLAIM_PAYMENT_SCHEMA)
+
+
 def read_policy_file(spark: SparkSession, path: str) -> DataFrame:
     """Any policy file (Parquet or headed CSV) bound by name to the raw schema."""
     return bind_by_name(_read_any(spark, path), POLICY_RAW_SCHEMA, POLICY_EXPORT_HEADERS)

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("policies", "claims", "claims_resent")
+TABLES = ("policies", "claims", "claims_resent", "policy_ends", "claim_payments")
 
 
 def run_sql(sql: str, data_dir: str) -> pd.DataFrame:

@@ -11,7 +11,7 @@ from claimcast.operators.skew import hot_keys, skew_safe_join
 def frames(spark):
     # One key holds a third of the fact rows; some keys are null or unmatched.
     fact = [("HOT", i) for i in range(300)] + [(f"K{i % 40}", i) for i in range(600)]
-    fact += [(None, 1000 + i) for i in range(5)] + [("MISSING", 2000)]
+    fact += [(None, 1000 + i) for i in range(100)] + [("MISSING", 2000)]
     dim = [(f"K{i}", f"attr{i}") for i in range(30)] + [("HOT", "group"), ("EXTRA", "x")]
     return (spark.createDataFrame(fact, "k string, v int"),
             spark.createDataFrame(dim, "k string, a string"))
@@ -31,8 +31,8 @@ def test_same_rows_as_plain_join(frames, how):
     assert got == want
 
 
-
-def test_hot_key_rows_spread_over_partitions(spark, frames):
+@pytest.mark.parametrize("key, rows", [("HOT", 300), (None, 100)])
+def test_hot_key_rows_spread_over_partitions(spark, frames, key, rows):
     fact, dim = frames
     saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
                                              "spark.sql.adaptive.enabled")}
@@ -42,13 +42,13 @@ def test_hot_key_rows_spread_over_partitions(spark, frames):
     try:
         joined = skew_safe_join(fact, dim, "k", "left", max_hot=10, salts=8)
         sizes = joined.rdd.mapPartitions(
-            lambda rows: [sum(1 for r in rows if r["k"] == "HOT")]).collect()
+            lambda part: [sum(1 for r in part if r["k"] == key)]).collect()
         plain = fact.join(dim, "k", "left").rdd.mapPartitions(
-            lambda rows: [sum(1 for r in rows if r["k"] == "HOT")]).collect()
+            lambda part: [sum(1 for r in part if r["k"] == key)]).collect()
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
-    assert sum(sizes) == sum(plain) == 300
+    assert sum(sizes) == sum(plain) == rows
     assert sum(1 for n in plain if n) == 1
     assert sum(1 for n in sizes if n) > 1
-    assert max(sizes) < 300
+    assert max(sizes) < rows
