@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,6 +149,17 @@ def fit_boosted(train: DataFrame, feature_cols: Sequence[str], targets: Sequence
     return _fit_cached("boosted", train, feature_cols, targets, params, params.estimator)
 
 
+def save_models(models: dict, path: str) -> None:
+    """Write each target's model to a folder of its own under ``path``, which must be new."""
+    for target, model in models.items():
+        model.save(f"{path}/{target}")
+
+
+def load_boosted(path: str, targets: Sequence[str] = TARGETS) -> dict:
+    """The boosted models that ``save_models`` wrote."""
+    return {t: GBTRegressionModel.load(f"{path}/{t}") for t in targets}
+
+
 def fit_forest(train: DataFrame, feature_cols: Sequence[str], targets: Sequence[str] = TARGETS,
                params: ForestParams = ForestParams()) -> dict:
     """One random forest per target."""

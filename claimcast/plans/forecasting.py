@@ -20,7 +20,7 @@ from claimcast.operators import forecast as fc
 from claimcast.operators import models as ml
 from claimcast.operators import series as ser
 from claimcast.operators.evaluate import forecast_errors
-from claimcast.session import scratch_path
+from claimcast.session import ensure_checkpoint_dir, scratch_path
 from claimcast.sources.sinks import read_forecast_csv, write_forecast_csv
 from claimcast.sources.tables import read_claims, read_policies, typed_policies
 
@@ -46,6 +46,12 @@ def portfolio_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.monthly_targets(read_claims(spark, data_dir))
 
 
+def portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly table, computed once: a few rows from which a forecast job derives all else."""
+    ensure_checkpoint_dir(spark)
+    return portfolio_monthly(spark, data_dir).checkpoint()
+
+
 def plan_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.monthly_targets_by_attribute(read_claims(spark, data_dir),
                                             read_policies(spark, data_dir), "plan_code")
@@ -305,21 +311,21 @@ def segment_exp_smoothing_forecast(spark: SparkSession, data_dir: str, alpha: fl
 
 # ---- boosted models on the original monthly table ----
 
-def boosted_models(spark: SparkSession, data_dir: str,
-                   params: ml.BoostingParams = ml.BoostingParams()) -> dict:
-    """The three boosted models fitted on the portfolio's monthly table."""
-    return ml.fit_boosted(monthly_feature_matrix(spark, data_dir), FEATURES, TARGETS, params)
+def boosted_models(monthly: DataFrame, params: ml.BoostingParams = ml.BoostingParams()) -> dict:
+    """The three boosted models fitted on the features of a monthly table."""
+    return ml.fit_boosted(ser.series_features(monthly), FEATURES, TARGETS, params)
 
 
 def claim_model_training(spark: SparkSession, data_dir: str,
                          params: ml.BoostingParams = ml.BoostingParams(),
                          model_path: str | None = None) -> DataFrame:
     """Train the three boosted models, save them for scoring, and report
-    each feature's impurity importance and rank per target."""
-    models = boosted_models(spark, data_dir, params)
-    root = model_path or scratch_path(spark, "boosted-models")
-    for t, model in models.items():
-        model.write().overwrite().save(f"{root}/{t}")
+    each feature's impurity importance and rank per target.
+
+    ``model_path`` must not exist yet; ``boosted_claim_scoring`` loads from it.
+    """
+    models = boosted_models(portfolio_history(spark, data_dir), params)
+    ml.save_models(models, model_path or scratch_path(spark, "boosted-models"))
     imp = ml.feature_importance(models, FEATURES)
     return imp.select("target", "feature", "importance", "rank")
 
@@ -327,24 +333,49 @@ def claim_model_training(spark: SparkSession, data_dir: str,
 def top_features(spark: SparkSession, data_dir: str, k: int = 5,
                  params: ml.BoostingParams = ml.BoostingParams()) -> DataFrame:
     """The k most important features of each target's boosted model."""
-    imp = ml.feature_importance(boosted_models(spark, data_dir, params), FEATURES)
+    imp = ml.feature_importance(boosted_models(portfolio_history(spark, data_dir), params), FEATURES)
     return imp.filter(F.col("rank") <= k).select("target", "rank", "feature", "importance")
 
 
-def boosted_claim_scoring(spark: SparkSession, data_dir: str,
-                          params: ml.BoostingParams = ml.BoostingParams()) -> DataFrame:
-    """Score the monthly feature rows with the three boosted models, clamped at 0."""
-    table = monthly_feature_matrix(spark, data_dir)
-    scored = ml.model_scorer(boosted_models(spark, data_dir, params), FEATURES, clamp=True)(table)
+def boosted_claim_scoring(spark: SparkSession, data_dir: str, params: ml.BoostingParams = ml.BoostingParams(),
+                          model_path: str | None = None) -> DataFrame:
+    """Score the monthly feature rows with the three boosted models, clamped at 0.
+
+    Models saved under ``model_path`` are loaded; without it, they are trained first.
+    """
+    monthly = portfolio_history(spark, data_dir)
+    models = ml.load_boosted(model_path, TARGETS) if model_path else boosted_models(monthly, params)
+    scored = ml.model_scorer(models, FEATURES, clamp=True)(ser.series_features(monthly))
     return scored.select("month", *TARGETS, *[f"pred_{t}" for t in TARGETS])
 
 
-def boosted_forecast(spark: SparkSession, data_dir: str, params: ml.BoostingParams = ml.BoostingParams(),
+def score_with_saved_models(features: DataFrame, model_path: str) -> DataFrame:
+    """Actual value, prediction and relative error of saved models per month and target."""
+    scored = ml.model_scorer(ml.load_boosted(model_path, TARGETS), FEATURES, clamp=True)(features)
+    rows = scored.select("month", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(t).alias("actual"), F.col(f"pred_{t}").alias("predicted"))
+        for t in TARGETS])).alias("_t")).select("month", "_t.*")
+    return rows.withColumn("error", F.try_divide(F.abs(F.col("actual") - F.col("predicted")), "actual"))
+
+
+def saved_model_monitoring(spark: SparkSession, data_dir: str, cutoff: _dt.date = _dt.date(2025, 1, 1),
+                           params: ml.BoostingParams = ml.BoostingParams(), model_path: str | None = None) -> DataFrame:
+    """Errors on the months from ``cutoff`` on of models fitted on earlier months and saved.
+
+    Each month is predicted from the months before it alone; growing errors tell that
+    retraining is due.  ``model_path`` must not exist yet.
+    """
+    features = ser.leak_free_features(portfolio_history(spark, data_dir))
+    path = model_path or scratch_path(spark, "monitored-models")
+    ml.save_models(ml.fit_boosted(features.filter(F.col("month") < F.lit(cutoff)), FEATURES, TARGETS, params), path)
+    return score_with_saved_models(features.filter(F.col("month") >= F.lit(cutoff)), path)
+
+
+def boosted_forecast(monthly: DataFrame, params: ml.BoostingParams = ml.BoostingParams(),
                      start: _dt.date = FORECAST_START, horizon: int = HORIZON,
                      keep_step_features: bool = False):
     """The original recursive forecast: compat step features, boosted models."""
-    monthly = portfolio_monthly(spark, data_dir)
-    models = boosted_models(spark, data_dir, params)
+    models = boosted_models(monthly, params)
     state = fc.minimum_history_filter(fc.history_state(monthly, [], TARGETS, start=start), 3)
     return fc.recursive_forecast(state, ml.model_scorer(models, FEATURES), [], horizon, compat=True,
                                  keep_step_features=keep_step_features)
@@ -353,7 +384,7 @@ def boosted_forecast(spark: SparkSession, data_dir: str, params: ml.BoostingPara
 def forecast_step_features(spark: SparkSession, data_dir: str,
                            params: ml.BoostingParams = ml.BoostingParams()) -> DataFrame:
     """The exact feature rows of each recursive step, one row per step and target."""
-    _, feats = boosted_forecast(spark, data_dir, params, keep_step_features=True)
+    _, feats = boosted_forecast(portfolio_history(spark, data_dir), params, keep_step_features=True)
     per_target = [F.struct(F.lit(t).alias("target"),
                            *[F.col(f"{t}_{c}").alias(c) for c in _SEED_COLUMNS if c != "trend"])
                   for t in TARGETS]
@@ -384,7 +415,7 @@ def claim_forecast_submission(spark: SparkSession, data_dir: str, out_path: str
     # the job; its rows do not enter the forecast.
     # Counting the dates themselves keeps Spark from leaving out their parsing.
     typed_policies(read_policies(spark, data_dir)).agg(F.count("birth_date"), F.count("effective_date")).collect()
-    long, _ = boosted_forecast(spark, data_dir, params)
+    long, _ = boosted_forecast(portfolio_history(spark, data_dir), params)
     path = out_path or scratch_path(spark, "forecast-csv")
     write_forecast_csv(submission_rows(long), path, single_file=True)
     return read_forecast_csv(spark, path)
@@ -393,10 +424,10 @@ def claim_forecast_submission(spark: SparkSession, data_dir: str, out_path: str
 def claim_forecast_report(spark: SparkSession, data_dir: str, n_actual: int = 6,
                           params: ml.BoostingParams = ml.BoostingParams()) -> DataFrame:
     """The forecast months beside the last six actual months."""
-    monthly = portfolio_monthly(spark, data_dir)
+    monthly = portfolio_history(spark, data_dir)
     actual = ser.holdout_split(monthly, [], n_actual).filter("is_holdout").select(
         "month", *TARGETS, F.lit(False).alias("is_forecast"))
-    long, _ = boosted_forecast(spark, data_dir, params)
+    long, _ = boosted_forecast(monthly, params)
     wide = fc.forecast_wide(long).select("month", *TARGETS, F.lit(True).alias("is_forecast"))
     return actual.unionByName(wide)
 
@@ -404,7 +435,7 @@ def claim_forecast_report(spark: SparkSession, data_dir: str, n_actual: int = 6,
 def coherent_total_forecast(spark: SparkSession, data_dir: str,
                             params: ml.BoostingParams = ml.BoostingParams()) -> DataFrame:
     """Total claims forecast as predicted frequency times predicted severity."""
-    long, _ = boosted_forecast(spark, data_dir, params)
+    long, _ = boosted_forecast(portfolio_history(spark, data_dir), params)
     wide = fc.forecast_wide(long)
     return wide.select("month", "frequency", "severity",
                        (F.col("frequency") * F.col("severity")).alias("total"))
@@ -446,7 +477,7 @@ def ridge_claim_forecast(spark: SparkSession, data_dir: str, alpha: float = 1.0)
     """Recursive ridge forecast of the three targets on leak-free features."""
     def fit(train, feats, targets):
         return ml.fit_ridge(train, feats, targets, ml.RidgeParams(alpha))
-    return _window_rows(leak_free_forecast(portfolio_monthly(spark, data_dir), [], fit))
+    return _window_rows(leak_free_forecast(portfolio_history(spark, data_dir), [], fit))
 
 
 def random_forest_claim_forecast(spark: SparkSession, data_dir: str,
@@ -454,7 +485,7 @@ def random_forest_claim_forecast(spark: SparkSession, data_dir: str,
     """Recursive random-forest forecast of the three targets."""
     def fit(train, feats, targets):
         return ml.fit_forest(train, feats, targets, params)
-    return _window_rows(leak_free_forecast(portfolio_monthly(spark, data_dir), [], fit))
+    return _window_rows(leak_free_forecast(portfolio_history(spark, data_dir), [], fit))
 
 
 def _boosted_fit(params: ml.BoostingParams):
@@ -470,7 +501,7 @@ def ensemble_claim_forecast(spark: SparkSession, data_dir: str, w_boosted: float
     """Weighted blend of the boosted and random-forest forecasts, with both members."""
     if abs(w_boosted + w_forest - 1.0) > 1e-12:
         raise ValueError("ensemble weights must sum to 1")
-    monthly = portfolio_monthly(spark, data_dir)
+    monthly = portfolio_history(spark, data_dir)
     b = _window_rows(leak_free_forecast(monthly, [], _boosted_fit(boosting))).withColumnRenamed("value", "boosted")
     f = _window_rows(leak_free_forecast(monthly, [], lambda tr, fe, ta: ml.fit_forest(tr, fe, ta, forest)))
     f = f.withColumnRenamed("value", "forest")
@@ -483,7 +514,8 @@ def segment_claim_forecast(spark: SparkSession, data_dir: str, horizon: int = HO
                            params: ml.BoostingParams = ml.BoostingParams()) -> DataFrame:
     """Pooled boosted models over every plan series; each series forecast for
     the five months after its own last month."""
-    long = leak_free_forecast(plan_monthly(spark, data_dir), ["plan_code"], _boosted_fit(params),
+    ensure_checkpoint_dir(spark)
+    long = leak_free_forecast(plan_monthly(spark, data_dir).checkpoint(), ["plan_code"], _boosted_fit(params),
                               horizon=horizon)
     return long.select("plan_code", "month", "target", "value")
 
@@ -503,7 +535,7 @@ def _actuals(series: DataFrame, start: _dt.date) -> DataFrame:
 
 
 def _backtest(spark: SparkSession, data_dir: str, n: int, models: dict) -> DataFrame:
-    monthly = portfolio_monthly(spark, data_dir)
+    monthly = portfolio_history(spark, data_dir)
     series = ser.calendar_complete(monthly)
     start = _holdout_start(series, n)
     actual = _actuals(series, start)

@@ -6,6 +6,7 @@ Boosted models use 10 trees here to keep the suite fast; the jobs default to
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from fractions import Fraction
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from claimcast.operators import models as ml
 from claimcast.plans import forecasting as fp
 from claimcast.plans import policies as pp
+from claimcast.session import scratch_path
 from claimcast.sources.tables import read_claims, read_policies
 
 FAST = ml.BoostingParams(n_trees=10)
@@ -158,3 +160,19 @@ def test_segment_forecast_covers_long_series(spark, small_dir):
     got = df.toPandas()
     assert set(got["plan_code"]) == long_enough
     assert len(got) == 15 * len(long_enough) and (got["value"] >= 0).all()
+
+
+def test_scoring_jobs_use_saved_models(spark, small_dir):
+    path = scratch_path(spark, "saved-models")
+    fp.claim_model_training(spark, small_dir, FAST, path)
+    loaded = fp.boosted_claim_scoring(spark, small_dir, model_path=path).orderBy("month").collect()
+    assert loaded == fp.boosted_claim_scoring(spark, small_dir, FAST).orderBy("month").collect()
+    assert all(r.pred_frequency >= 0 for r in loaded)
+
+
+def test_monitoring_predicts_months_after_the_cutoff(spark, small_dir):
+    rows = fp.saved_model_monitoring(spark, small_dir, params=FAST).collect()
+    assert len(rows) == 3 * len({r.month for r in rows}) > 0
+    assert min(r.month for r in rows) == dt.date(2025, 1, 1)
+    for r in rows:
+        assert r.predicted >= 0 and r.error == pytest.approx(abs(r.actual - r.predicted) / r.actual)
