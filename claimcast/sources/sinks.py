@@ -11,9 +11,9 @@ FORECAST_FILE_SCHEMA = T.StructType([
 ])
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back from ``path``.
+    """Write ``df`` as Parquet to a new ``path`` and return the table read back from it.
 
     Reading back cuts the lineage: later steps start from the written files.
     """
@@ -25,7 +25,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def write_forecast_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``id,value`` rows as CSV with a header, in the frame's order.
+    """Write ``id,value`` rows as CSV with a header to a new ``path``, in the frame's order.
 
     ``single_file`` gathers the (small) forecast into one file for hand-off;
     otherwise each partition writes its own part file.
@@ -33,7 +33,7 @@ def write_forecast_csv(df: DataFrame, path: str, single_file: bool = False) -> N
     out = df.select("id", "value")
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.option("header", True).csv(path)
 
 
 def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
