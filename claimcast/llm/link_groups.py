@@ -23,29 +23,38 @@ BLOCK = 1000
 MOST_PAIRS = 2000
 
 
+def _closer(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step on ``edges`` (a, b), where a > b."""
+    both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = large.join(large.groupBy("a").agg(F.min("b").alias("least")), "a")
+    return stored(moved.select(F.inline(F.array(
+        F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
+        .filter("a != b").distinct(), "links")
+
+
+def _labels(edges: DataFrame) -> DataFrame:
+    """node and component: the smallest node that each is linked to, itself if none is smaller."""
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("component")), F.struct(F.col("b").alias("node"), F.col("b").alias("component")))))
+    return ends.groupBy("node").agg(F.min("component").alias("component"))
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component (smallest node reachable) for all nodes of ``links`` (a, b).
 
     Alternates large-star and small-star steps: each node's neighbours are linked to the
     smallest of them until only stars are left, in a logarithmic number of steps.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .filter("a != b").distinct(), "links")
-    state = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = (both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
-        small = large.groupBy("a").agg(F.min("b").alias("least"))
-        moved = large.join(small, "a")
-        edges = stored(moved.select("a", F.col("least").alias("b")).unionByName(
-            moved.filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return stars.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+    edges, state = _closer(_downward(links)), None
+    while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != state:
+        edges, state = _closer(edges), now
+    return _labels(edges)
 
 
 def search_in_blocks(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -88,21 +97,26 @@ def search_in_blocks(rows: DataFrame, texts: DataFrame, width: int, percent: int
     return minors.cogroup(others).applyInPandas(compare, "a bigint, b bigint")
 
 
+def shared_buckets(posts: DataFrame, name: str) -> DataFrame:
+    """key, node and head (smallest node of the key) of the keys in ``posts`` that several nodes have."""
+    heads = posts.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
+    return stored(posts.join(heads.select("key", "head"), "key"), name)
+
+
 def bucket_components(buckets: DataFrame, texts: DataFrame, width: int, percent: int,
                       confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """node and component of the rows that ``buckets`` (key, node) bring together.
+    """node and component of the rows that ``buckets`` (key, node, head) bring together.
 
     ``confirm`` takes pairs (a, b) and returns those whose ``width``-word shingle sets are
     similar to ``percent``; ``texts`` has node and text.  No link between rows of a bucket is
     missed, except where both rows are in one component already.  Rows without a link are
     absent.  Nodes are bigint.
     """
-    heads = buckets.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
-    shared = stored(buckets.join(heads.select("key", "head"), "key"), "shared-buckets")
-    tested = shared.filter("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    groups = connected_components(stored(confirm(tested), "similar-pairs"))
+    tested = buckets.filter("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    # Two steps join most of each group.  Rows with one label are linked, which is all that's needed here.
+    links = _closer(_closer(_downward(stored(confirm(tested), "similar-pairs"))))
 
-    placed = shared.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    placed = buckets.join(_labels(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
     # Buckets with the same largest component form a region; two rows alone were compared above.
@@ -118,6 +132,4 @@ def bucket_components(buckets: DataFrame, texts: DataFrame, width: int, percent:
         "of != component and (not minor or x < node)").select(F.col("x").alias("a"), F.col("node").alias("b"))
     found = joined.unionByName(search_in_blocks(rows.filter("large"), texts, width, percent))
     more = stored(confirm(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "similar-pairs")
-    if more.isEmpty():
-        return groups
-    return connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    return connected_components(more.unionByName(links))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimcast.llm.byte_hash import balanced, shingle_sets
-from claimcast.llm.link_groups import bucket_components
+from claimcast.llm.link_groups import bucket_components, shared_buckets
 from claimcast.llm.tables import read_table, stored
 
 COORDINATES = 48
@@ -96,7 +96,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     of_node = Window.partitionBy("node")
     ranked = posts.join(common, "key").select(
         "key", "node", F.row_number().over(of_node.orderBy("n", "key")).alias("rank"), F.count("*").over(of_node).alias("shared"))
-    buckets = stored(ranked.filter(f"rank <= shared - {LEAST_MATCHES - 1}").select("key", "node"), "signature-posts")
+    prefixes = stored(ranked.filter(f"rank <= shared - {LEAST_MATCHES - 1}").select("key", "node"), "signature-posts")
+    buckets = shared_buckets(prefixes, "signature-buckets")
     candidates = stored(texts.join(buckets.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
                         .withColumnRenamed("id", "node"), "candidate-texts")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.llm.byte_hash import balanced, mix, shingle_sets
-from claimcast.llm.link_groups import bucket_components
+from claimcast.llm.link_groups import bucket_components, shared_buckets
 from claimcast.llm.near_duplicates import similar_pairs
 from claimcast.llm.tables import read_table, stored
 
@@ -71,9 +71,7 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = 10, percent: int = 8
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     lines = stored(banded_paragraphs(texts, least_words), "paragraph-bands")
     classes = lines.groupBy("node").agg(F.min(F.struct("id", "paragraph")).alias("first"), F.count("*").alias("copies"))
-    posts = lines.select("node", F.explode("bands").alias("key")).distinct()
-    common = posts.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    buckets = stored(posts.join(common, "key", "left_semi").select("key", "node"), "paragraph-buckets")
+    buckets = shared_buckets(lines.dropDuplicates(["node"]).select("node", F.explode("bands").alias("key")), "paragraph-buckets")
     places = classes.join(buckets.select("node").distinct(), "node", "left_semi").select(
         "node", F.col("first.id").alias("id"), F.col("first.paragraph").alias("paragraph"))
     candidates = stored(texts.join(places.groupBy("id").agg(F.collect_list(F.struct("node", "paragraph")).alias("places")), "id")
