@@ -44,18 +44,30 @@ def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * _power("down", len(sums))[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts joined by line breaks; places and hashes of all words; where each text's words begin and end."""
+    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    space = _SPACE[data]
+    before = np.concatenate(([True], space[:-1]))
+    starts, ends = np.flatnonzero(before & ~space), np.flatnonzero(space & ~before)
+    borders = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in texts]))
+    return data, starts, stretch_hashes(prefix_sums(data), starts, ends), borders
+
+
+def sequence_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of ``words`` (hashes) from ``starts`` to ``ends``."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power("up", len(words)), dtype=np.uint64, out=sums[1:])
+    return stretch_hashes(sums, starts, ends)
+
+
 def shingle_sets(texts: list[bytes], width: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each text its number of words and the sorted hashes of its distinct shingles.
 
     Words are runs of non-space bytes.  A text with fewer than ``width`` words has its whole
     sequence as the one shingle; a text without words has none.
     """
-    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-    space = _SPACE[data]
-    before = np.concatenate(([True], space[:-1]))
-    starts, ends = np.flatnonzero(before & ~space), np.flatnonzero(space & ~before)
-    words = stretch_hashes(prefix_sums(data), starts, ends)
-    borders = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in texts]))
+    _, _, words, borders = word_hashes(texts)
 
     def joined(parts: list[np.ndarray]) -> np.ndarray:
         total = parts[0]

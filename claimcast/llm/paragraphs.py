@@ -4,6 +4,8 @@ Paragraphs with equal shingle sets are one class.  Longer classes get MinHash
 bands tuned for high recall; classes that collide in a band are confirmed by
 exact Jaccard similarity, and removals follow connected components.  A short
 paragraph can't differ by one word and stay similar enough, so it needs no band.
+Passages inside otherwise different lines are found by segments, which are cut
+where the words themselves say so and compared word for word.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcast.llm.byte_hash import balanced, mix, shingle_sets
+from claimcast.llm.byte_hash import balanced, mix, sequence_hashes, shingle_sets, word_hashes
 from claimcast.llm.link_groups import bucket_components, shared_buckets
 from claimcast.llm.near_duplicates import similar_pairs
 from claimcast.llm.tables import read_table, stored
@@ -25,6 +27,8 @@ SHINGLE = 5
 BANDS, ROWS = 12, 3
 # Unequal sets of similarity 0.8 have a union of five shingles at least.
 LEAST_BANDED = 4
+# Segments have more words than this, and about twice as many on average.
+REACH = 6
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -59,6 +63,37 @@ def banded_paragraphs(docs: DataFrame, least_words: int) -> DataFrame:
         band, f"id {docs.schema['id'].dataType.simpleString()}, paragraph int, n_words bigint, node bigint, bands array<bigint>")
 
 
+def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Cut texts where a word pair has the least hash of its surroundings.
+
+    Equal passages are so cut at equal places, wherever their lines begin and end.  Returns
+    for each segment its text, first and last line, first word within the line, number of
+    words and hash.
+    """
+    data, starts, words, borders = word_hashes(texts)
+    sizes = np.diff(borders)
+    text_of = np.repeat(np.arange(len(texts)), sizes)
+    pairs = mix(words * np.uint64(3) + np.roll(words, -1))
+    pairs[borders[1:][sizes > 0] - 1] = 2**64 - 1
+    # Texts are set apart, so that none has a part in another's borders.
+    places = np.arange(len(words)) + REACH * (text_of + 1)
+    spread = np.full(len(words) + REACH * (len(texts) + 1), 2**64 - 1, np.uint64)
+    spread[places] = pairs
+    cut = np.ones(len(words), bool)
+    for step in range(1, REACH + 1):
+        cut &= (pairs < spread[places - step]) & (pairs <= spread[places + step])
+    cut[borders[:-1][sizes > 0]] = True
+    # Repetitive stretches have no single least pair; they are cut at even distances.
+    at = np.arange(len(words))
+    cut = (at - np.maximum.accumulate(np.where(cut, at, 0))) % (4 * REACH) == 0
+    first = np.flatnonzero(cut)
+    end = np.append(first[1:], len(words))[:len(first)]
+    line = np.searchsorted(np.flatnonzero(data == 10), starts)
+    text_line = np.cumsum([0] + [t.count(b"\n") + 1 for t in texts])[text_of]
+    return (text_of[first], (line - text_line)[first], (line - text_line)[end - 1],
+            first - np.searchsorted(line, line[first]), end - first, sequence_hashes(words, first, end).view(np.int64))
+
+
 def repeated_paragraphs(docs: DataFrame, least_words: int = 10, percent: int = 80,
                         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per paragraph that has a near copy: id, paragraph, n_words, group_id, kept.
@@ -86,6 +121,48 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = 10, percent: int = 8
                     ((F.col("id") == F.col("kept.id")) & (F.col("paragraph") == F.col("kept.paragraph"))).alias("kept")))
 
 
+def _placed_segments(docs: DataFrame) -> DataFrame:
+    """id, paragraph, last_paragraph, first_word, n_words and group_id (hash) of all segments of ``docs`` (id, text)."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t or b"").lower() for t in batch.column(1).to_pylist()]
+            for part in balanced([len(t) for t in texts], 1 << 20):
+                rows, *columns = segments(texts[part])
+                # Only the ends of texts and of repetitive stretches are shorter.
+                long = columns[3] > REACH
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows[long] + part.start)), *(pa.array(c[long]) for c in columns)],
+                    names=["id", "paragraph", "last_paragraph", "first_word", "n_words", "group_id"])
+
+    return docs.select("id", F.col("text").cast("binary")).mapInArrow(
+        cut, f"id {docs.schema['id'].dataType.simpleString()}, paragraph bigint, last_paragraph bigint, first_word bigint, "
+             "n_words bigint, group_id bigint")
+
+
+def repeated_blocks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Repeated lines of any length, and repeated passages in what is left without them.
+
+    Returns id, paragraph (line where the block begins), n_words, group_id, kept, kind and
+    first_word (within the line).  ``line`` rows are those of ``repeated_paragraphs``.
+    ``segment`` rows are parts of lines or across lines that occur again word for word; an
+    edit only loses the segment that holds it.  Segments of lines to be removed are left out,
+    so the kept one of a group stays in its text.  Ids must be unique.
+    """
+    lines = stored(repeated_paragraphs(docs, 1, id_column=id_column, text_column=text_column)
+                   .withColumnRenamed(id_column, "id"), "repeated-lines")
+    removed = lines.filter("not kept").groupBy("id").agg(F.collect_set("paragraph").alias("removed"))
+    placed = stored(_placed_segments(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))), "segments")
+    left = placed.join(removed, "id", "left").filter(
+        "removed is null or not (array_contains(removed, int(paragraph)) and array_contains(removed, int(last_paragraph)))")
+    place = F.struct("id", "paragraph", "first_word")
+    firsts = left.groupBy("group_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    passages = left.join(firsts, "group_id").select(
+        "id", F.col("paragraph").cast("int"), "n_words", "group_id", (place == F.col("first")).alias("kept"),
+        F.lit("segment").alias("kind"), "first_word")
+    return (lines.withColumns({"kind": F.lit("line"), "first_word": F.lit(0).cast("bigint")})
+            .unionByName(passages).withColumnRenamed("id", id_column))
+
+
 def document_paragraph_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All repeated paragraphs of all documents."""
-    return repeated_paragraphs(read_table(spark, data_dir, "documents"))
+    """All repeated lines and passages of all documents."""
+    return repeated_blocks(read_table(spark, data_dir, "documents"))

@@ -6,7 +6,7 @@ from collections import Counter
 
 from claimcast.llm import link_groups
 from claimcast.llm.near_duplicates import near_duplicate_groups
-from claimcast.llm.paragraphs import repeated_paragraphs
+from claimcast.llm.paragraphs import repeated_blocks, repeated_paragraphs
 from claimcast.llm.repeated_text import remove_repeats
 
 
@@ -78,6 +78,31 @@ def test_repeated_paragraphs(spark):
     assert len({r.group_id for r in rows}) == 2
 
 
+def test_passages_inside_different_lines(spark):
+    rng = random.Random(2)
+
+    def some(n):
+        return [f"u{rng.randrange(5000)}" for _ in range(n)]
+
+    shared, periodic, short = some(60), some(2) * 40, "Free to copy"
+    texts = [" ".join(some(200) + shared + some(150)), " ".join(some(90) + shared[:30]) + "\n" + " ".join(shared[30:] + some(200)),
+             " ".join(some(100) + periodic + some(90)), " ".join(some(170) + periodic + some(120)),
+             f"{short}\n" + " ".join(some(30)), " ".join(some(30)) + f"\n{short}", None, ""]
+    copied = " ".join(some(100))
+    texts += [copied, copied]
+    rows = repeated_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {}
+    for r in rows:
+        words = " ".join((texts[r.doc_id] or "").split("\n")[r.paragraph:]).split()[r.first_word:][:r.n_words]
+        found.setdefault((r.kind, r.group_id), []).append((r.kept, r.doc_id, tuple(words)))
+    for group in found.values():
+        assert len(group) > 1 and len({words for *_, words in group}) == 1
+        assert [kept for kept, *_ in sorted(group, key=lambda g: g[1])].count(True) == 1
+    places = {(r.kind, r.doc_id) for r in rows}
+    assert places == {("segment", i) for i in range(4)} | {("line", i) for i in (4, 5, 8, 9)}
+    assert sum(r.n_words for r in rows if r.doc_id == 1) >= 30
+
+
 def test_large_groups_are_searched_in_blocks(spark, monkeypatch):
     """The same groups come out when every group counts as large and blocks are small."""
     texts = _documents(4)
