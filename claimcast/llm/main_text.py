@@ -41,38 +41,52 @@ CLOSED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": (
                   "th": ("td", "th"), "option": ("option",)}
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot div section article main body".split())
 CONTENT = frozenset("article main".split())
-BOILERPLATE = frozenset("nav footer aside form button menu dialog head".split())
+BOILERPLATE = frozenset("nav footer aside button menu dialog head".split())
 # Words in class, id or role that name what surrounds an article.
 AROUND = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "promoted related replies search share sharing sidebar skip social sponsor sponsored subscribe toolbar widget "
     "complementary contentinfo".split())
-
-
-def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """Path name of an element, and whether its name or attributes mark it as surroundings."""
-    words = [w for m in _HINT.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w] if attributes else []
-    around = next((w for w in words if w in AROUND), None)
-    return (f"{tag}.{around}" if around else tag), tag in BOILERPLATE or around is not None
-
-
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, bool, bool]]:
-    """Text blocks in page order: path, text, characters in links, is surroundings, is in an article."""
-    stack: list[tuple[str, str, bool]] = []
+# These elements hold the article too, whatever their names say.
+UNNAMED = frozenset("html body main article".split())
+# Names such as no-sidebar tell of a layout, and post-header is the head of the article itself.
+LAYOUT = frozenset("no not without has with".split())
+OWN_HEAD = frozenset("article content entry page post story title".split())
+
+
+def _hint(tag: str, attributes: str, inside: bool) -> str | None:
+    """The word in class, id or role that names an element as surroundings; ``inside``: of an article."""
+    for match in _HINT.findall(attributes) if attributes and tag not in UNNAMED else ():
+        for name in "".join(match).lower().split():
+            words = [w for w in re.split(r"[^a-z]+", name) if w]
+            if not LAYOUT.isdisjoint(words[:1]):
+                continue
+            for word in words:
+                if word in AROUND and not (word == "header" and (inside or not OWN_HEAD.isdisjoint(words))):
+                    return word
+    return None
+
+
+def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, bool, str, tuple[int, ...]]]:
+    """Text blocks in page order: path, text, characters in links, is surroundings by its tags,
+    ``article`` or ``main`` if in one, and the elements around it that may be surroundings."""
+    stack: list[tuple[str, str, int]] = []
     parts: list[str] = []
     linked = links = 0
 
-    def block() -> tuple[tuple[str, ...], str, int, bool, bool] | None:
+    def block() -> tuple[tuple[str, ...], str, int, bool, str, tuple[int, ...]] | None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         size, linked = linked, 0
         parts.clear()
         if not text:
             return None
-        inside = any(tag in CONTENT for tag, _, _ in stack)
-        around = any(flag or (tag == "header" and not inside) for tag, _, flag in stack)
-        return tuple(name for tag, name, _ in stack if tag not in INLINE), text, size, around, inside
+        tags = {tag for tag, _, _ in stack}
+        inside = next((tag for tag in ("article", "main") if tag in tags), "")
+        around = not BOILERPLATE.isdisjoint(tags) or ("header" in tags and not inside)
+        return (tuple(name for tag, name, _ in stack if tag not in INLINE), text, size, around, inside,
+                tuple(place for _, _, place in stack if place >= 0))
 
     for token in _TOKEN.finditer(page):
         text = token[5]
@@ -99,15 +113,31 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int, bool, bool]]:
                         break
                     if stack[at][0] in ends:
                         del stack[at:]
-            stack.append((tag, *_element(tag, token[4])))
+            hint = _hint(tag, token[4], any(t in CONTENT for t, _, _ in stack))
+            stack.append((tag, f"{tag}.{hint}" if hint else tag, token.start() if hint or tag == "form" else -1))
         links = sum(t == "a" for t, _, _ in stack)
     if done := block():
         yield done
 
 
 def main_text(page: str | None, least: float = 0.2) -> str:
-    """Blocks whose path scores at least ``least`` of the best path, joined by empty lines."""
-    found = list(blocks(page or ""))
+    """The blocks of the article, joined by empty lines.
+
+    These are all blocks in an article element that nothing marks as surroundings, and those
+    elsewhere whose path scores at least ``least`` of the best path.  Forms and names don't mark
+    an element that holds most of the text.
+    """
+    read = list(blocks(page or ""))
+    root = next((tag for tag in ("article", "main") if any(b[4] == tag and not b[3] for b in read)), "")
+    held: dict[int, int] = defaultdict(int)
+    total = 0
+    for _, text, _, around, inside, places in read:
+        if not around and (inside == root or not root):
+            total += len(text)
+            for place in places:
+                held[place] += len(text)
+    found = [(path, text, in_links, around or any(2 * held[place] <= total for place in places), inside)
+             for path, text, in_links, around, inside, places in read]
     length: dict[tuple[str, ...], int] = defaultdict(int)
     marks: dict[tuple[str, ...], int] = defaultdict(int)
     linked: dict[tuple[str, ...], int] = defaultdict(int)
@@ -118,7 +148,7 @@ def main_text(page: str | None, least: float = 0.2) -> str:
         marks[path] += len(_MARKS.findall(text))
         linked[path] += in_links
         count[path] += 1
-        weight[path] = 0.0 if around else 1.0 if inside else 0.15
+        weight[path] = max(weight.get(path, 0.0), 0.0 if around else 1.0 if inside else 0.15)
     own = {p: log1p(length[p] / count[p]) * (1 + log1p(marks[p] / count[p])) * max(0.0, 1 - linked[p] / max(length[p], 1))
            for p in length}
     # Paths in one container support each other: a heading is content if the text below it is.
@@ -129,14 +159,17 @@ def main_text(page: str | None, least: float = 0.2) -> str:
             near[p[:-1]][1] += length[p]
     fused = {p: weight[p] * (own[p] + near[p[:-1]][0] / near[p[:-1]][1]) / 2 if weight[p] else 0.0 for p in own}
     best = max(fused.values(), default=0.0)
-    return "\n\n".join(text for path, text, *_ in found if fused[path] > 0 and fused[path] >= least * best)
+    return "\n\n".join(
+        text for path, text, in_links, around, inside in found
+        if not around and ((inside and inside == root and (root == "article" or 2 * in_links <= len(text)))
+                           or (fused[path] > 0 and fused[path] >= least * best)))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
                       html_column: str = "html") -> DataFrame:
     """Main text of every page: id, url, text, n_chars (code points).
 
-    Null and empty pages give an empty text, and so do pages of surroundings only.
+    Null and empty pages give an empty text, and so do pages of menus and footers only.
     Repeated rows are each extracted; other columns are ignored.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,24 @@ def test_running_text_wins_without_article_tags():
     assert main_text(page) == "\n\n".join([text.strip()] * 2)
 
 
+def test_names_do_not_drop_the_article():
+    text = "A long sentence, with clauses, about something. " * 4
+    parts = f'<div class="post-header"><h1>The title</h1></div><div class="text"><p>{text}</p><p>{text}</p></div>'
+    whole = "\n\n".join(["The title", *[text.strip()] * 2])
+    side = '<div class="sidebar"><p>Other pages, and more.</p></div>'
+    for page in (f'<body class="no-sidebar">{parts}{side}</body>', f'<body class="sidebar">{parts}{side}</body>',
+                 f'<body><div class="page widget">{parts}{side}</div></body>', f'<body><form id="all">{parts}{side}</form></body>',
+                 f'<article class="social">{parts}{side}</article>'):
+        assert main_text(page) == whole
+
+
+def test_short_blocks_of_an_article_stay():
+    text = "A long sentence, with clauses, about something. " * 9
+    short = "<ul><li>Salt</li><li>Oil</li></ul><table><tr><td>1</td><td>2</td></tr></table>"
+    for tag in ("article", "main"):
+        assert main_text(f"<{tag}><p>{text}</p>{short}</{tag}><p>Ad</p>").split("\n\n")[:5] == [text.strip(), "Salt", "Oil", "1", "2"]
+
+
 def test_unclosed_quotes_and_tags():
     assert main_text("<p>Some text.</p><a " + '"x" ' * 60 + "'") == "Some text."
     assert main_text('<p class="x>Some text.</p>') == "Some text."
