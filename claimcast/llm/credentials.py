@@ -14,8 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimcast.llm.contamination import shingle_sets
+from claimcast.llm.link_groups import connected_components, shared_buckets
 from claimcast.llm.tables import read_table, stored
 
+# Near copies of similarity 0.8 share one of the bands with a probability of 0.995.
+BANDS, ROWS = 10, 4
 SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
 
 
@@ -68,14 +72,49 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _copy_groups(texts: DataFrame) -> DataFrame:
+    """node and component of the rows of ``texts`` (id, text) that are near copies of others."""
+    def least(band: Column, row: int, shingles: Column) -> Column:
+        return F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, band, F.lit(row))))
+
+    sets = shingle_sets(texts).filter(F.size("shingles") > 0)
+    keys = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.xxhash64(
+        band, *(least(band, row, F.col("shingles")) for row in range(ROWS))))
+    buckets = shared_buckets(sets.select(F.col("id").alias("node"), F.explode(keys).alias("key")), "copy-buckets")
+    return connected_components(buckets.filter("node != head").select(F.col("node").alias("a"), F.col("head").alias("b")))
+
+
+def widely_copied(finds: DataFrame, texts: DataFrame, most_owners: int, most_repositories: int) -> DataFrame:
+    """Keys of ``finds`` (id, copy, key, owner, repository) with more owners and more repositories.
+
+    ``copy`` is a hash of the whole text.  Of each group of equal or nearly equal texts only
+    one counts, since a copied document says nothing about the value in it.
+    """
+    first = F.min(F.struct("repository", "owner", "id")).alias("first")
+    once = stored(finds.groupBy("key", "copy").agg(first).select("key", "copy", "first.*"), "secret-owners")
+
+    def spread(places: DataFrame) -> DataFrame:
+        owners = places.select("key", "owner").distinct().groupBy("key").count().filter(F.col("count") > most_owners)
+        repositories = places.select("key", "repository").distinct().groupBy("key").count().filter(F.col("count") > most_repositories)
+        return owners.select("key").join(repositories.select("key"), "key")
+
+    wide = stored(once.join(spread(once), "key"), "spread-secrets")
+    if wide.isEmpty():
+        return wide.select("key")
+    holders = wide.groupBy("copy").agg(F.min("id").alias("id"))
+    groups = _copy_groups(texts.join(holders, "id").select(F.col("copy").alias("id"), "text"))
+    grouped = wide.join(groups.withColumnRenamed("node", "copy"), "copy", "left").withColumn("group", F.coalesce("component", "copy"))
+    return stored(spread(grouped.groupBy("key", "group").agg(first).select("key", "first.*")), "example-secrets")
+
+
 def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  repository_column: str = "doc_id", owner_column: str = "source",
-                 most_owners: int = 1, most_repositories: int = 3) -> DataFrame:
+                 most_owners: int = 10, most_repositories: int = 10) -> DataFrame:
     """One row per document: id, base and added (arrays of spans).
 
-    ``base`` holds the fixed patterns' finds.  ``added`` holds opaque tokens that at most
-    ``most_owners`` owners and ``most_repositories`` repositories have; a value copied more
-    widely is taken for an example.  Null and empty texts hold none; a null owner counts as
+    ``base`` holds the fixed patterns' finds.  ``added`` holds opaque tokens, except
+    examples: values that more than ``most_owners`` owners and ``most_repositories``
+    repositories have in texts that aren't copies of each other.  Null and empty texts hold none; a null owner counts as
     one owner.  Ids must be unique for rows to get their own spans.
     """
     text = F.col("text")
@@ -87,18 +126,15 @@ def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     scanned = named.withColumn("any", text.rlike(ANY))
     base = F.flatten(F.array(*(find_spans(text, i, k) for i, k in enumerate(BASE))))
     found = stored(scanned.select(
-        "id", "repository", "owner", F.when(F.col("any"), base).otherwise(nothing).alias("base"),
+        "id", "repository", "owner", F.xxhash64("text").alias("copy"), F.when(F.col("any"), base).otherwise(nothing).alias("base"),
         F.when(F.col("any"), find_spans(text, len(BASE), OPAQUE)).otherwise(nothing).alias("opaque")), "secret-spans")
 
-    one = found.filter(F.size("opaque") > 0).select("id", "repository", "owner", F.explode("opaque").alias("span"))
+    one = found.filter(F.size("opaque") > 0).select("id", "copy", "repository", "owner", F.explode("opaque").alias("span"))
     one = one.withColumn("key", F.sha2(F.col("span.value").cast("binary"), 256))
-    owners = one.select("key", "owner").distinct().groupBy("key").agg(F.count("*").alias("owners"))
-    repositories = one.select("key", "repository").distinct().groupBy("key").agg(F.count("*").alias("repositories"))
-    own = (owners.filter(F.col("owners") <= most_owners)
-           .join(repositories.filter(F.col("repositories") <= most_repositories), "key").select("key"))
-    live = one.join(own, "key").groupBy("id").agg(F.collect_set("span").alias("added"))
-    return (found.select("id", "base").join(live, "id", "left")
-            .select(F.col("id").alias(id_column), "base", F.coalesce("added", nothing).alias("added")))
+    examples = widely_copied(one, named.select("id", "text"), most_owners, most_repositories)
+    known = one.join(examples, "key").groupBy("id").agg(F.collect_set("span").alias("examples"))
+    return found.join(known, "id", "left").select(
+        F.col("id").alias(id_column), "base", F.array_except("opaque", F.coalesce("examples", nothing)).alias("added"))
 
 
 def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
