@@ -1,9 +1,9 @@
 """Secret scan: credentials in texts, with their exact places.
 
 Fixed patterns find assignments, access keys and long hexadecimal strings.
-Opaque tokens, which look random but carry no label, are only candidates: how
-many repositories and owners hold the same value tells a widely copied example
-from one owner's own credential.  Everything runs as DataFrame functions, and
+Opaque tokens, which look random but carry no label, are found too.  How many
+repositories and owners hold the same value tells a widely copied example from
+one owner's own credential, for finds of every kind.  Everything runs as DataFrame functions, and
 only documents that hold a candidate at all are searched for places.
 """
 
@@ -102,7 +102,8 @@ def widely_copied(finds: DataFrame, texts: DataFrame, most_owners: int, most_rep
     if wide.isEmpty():
         return wide.select("key")
     holders = wide.groupBy("copy").agg(F.min("id").alias("id"))
-    groups = _copy_groups(texts.join(holders, "id").select(F.col("copy").alias("id"), "text"))
+    # Written first, since Spark would else compute the shingles of all texts before the join.
+    groups = _copy_groups(stored(texts.join(holders, "id").select(F.col("copy").alias("id"), "text"), "holder-texts"))
     grouped = wide.join(groups.withColumnRenamed("node", "copy"), "copy", "left").withColumn("group", F.coalesce("component", "copy"))
     return stored(spread(grouped.groupBy("key", "group").agg(first).select("key", "first.*")), "example-secrets")
 
@@ -110,11 +111,12 @@ def widely_copied(finds: DataFrame, texts: DataFrame, most_owners: int, most_rep
 def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  repository_column: str = "doc_id", owner_column: str = "source",
                  most_owners: int = 10, most_repositories: int = 10) -> DataFrame:
-    """One row per document: id, base and added (arrays of spans).
+    """One row per document: id, base, added and examples (arrays of spans).
 
-    ``base`` holds the fixed patterns' finds.  ``added`` holds opaque tokens, except
+    ``base`` holds the fixed patterns' finds, whatever their verdict.  ``added`` holds opaque tokens, except
     examples: values that more than ``most_owners`` owners and ``most_repositories``
-    repositories have in texts that aren't copies of each other.  Null and empty texts hold none; a null owner counts as
+    repositories have in texts that aren't copies of each other.  ``examples`` holds the
+    examples among the finds of all kinds; all others are live.  Null and empty texts hold none; a null owner counts as
     one owner.  Ids must be unique for rows to get their own spans.
     """
     text = F.col("text")
@@ -129,18 +131,19 @@ def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "id", "repository", "owner", F.xxhash64("text").alias("copy"), F.when(F.col("any"), base).otherwise(nothing).alias("base"),
         F.when(F.col("any"), find_spans(text, len(BASE), OPAQUE)).otherwise(nothing).alias("opaque")), "secret-spans")
 
-    one = found.filter(F.size("opaque") > 0).select("id", "copy", "repository", "owner", F.explode("opaque").alias("span"))
+    finds = F.concat("base", "opaque")
+    one = found.filter(F.size(finds) > 0).select("id", "copy", "repository", "owner", F.explode(finds).alias("span"))
     one = one.withColumn("key", F.sha2(F.col("span.value").cast("binary"), 256))
     examples = widely_copied(one, named.select("id", "text"), most_owners, most_repositories)
     known = one.join(examples, "key").groupBy("id").agg(F.collect_set("span").alias("examples"))
-    return found.join(known, "id", "left").select(
-        F.col("id").alias(id_column), "base", F.array_except("opaque", F.coalesce("examples", nothing)).alias("added"))
+    return found.join(known, "id", "left").withColumn("examples", F.coalesce("examples", nothing)).select(
+        F.col("id").alias(id_column), "base", F.array_except("opaque", "examples").alias("added"), "examples")
 
 
 def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
-    """``docs`` with every found value replaced by ``[kind]`` wherever its text holds it."""
+    """``docs`` with every live value replaced by ``[kind]`` wherever its text holds it; examples stay."""
     found = secret_spans(docs, id_column, text_column, **options).select(
-        F.col(id_column).alias("_id"), F.concat("base", "added").alias("_spans")).filter(F.size("_spans") > 0)
+        F.col(id_column).alias("_id"), F.array_except(F.concat("base", "added"), "examples").alias("_spans")).filter(F.size("_spans") > 0)
     # Long values first, so that none is hidden by a part of it.
     values = F.array_distinct(F.transform(
         "_spans", lambda s: F.struct((-F.length(s["value"])).alias("order"), s["value"].alias("value"), s["kind"].alias("kind"))))
@@ -151,7 +154,7 @@ def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, digest and places of the secrets in all documents."""
+    """Counts, digest and places of the secrets in all documents, and which are live or examples."""
     spans = secret_spans(read_table(spark, data_dir, "documents"))
 
     def number(kind: str) -> Column:
@@ -160,4 +163,5 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.select(
         "doc_id", *(number(k.name) for k in BASE),
         F.sha2(_listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
-        _listed(F.concat("base", "added")).alias("spans"))
+        _listed(F.concat("base", "added")).alias("spans"),
+        _listed(F.array_except(F.concat("base", "added"), "examples")).alias("live"), _listed(F.col("examples")).alias("examples"))
