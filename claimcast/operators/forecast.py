@@ -1,7 +1,7 @@
 """Recursive multi-month forecasting over many series at once.
 
 The forecast state is one row per series holding, for each target, the tail
-of its history (at most 13 values, ``h_<target>``) and the predictions made
+of its history that lags and windows reach (``h_<target>``) and the predictions made
 so far (``p_<target>``).  Each step derives the step's feature row from those
 arrays with built-in array functions, scores it with any
 ``DataFrame -> DataFrame`` scorer that adds ``pred_<target>`` columns, clamps
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from claimcast.functions.columns import clamp_non_negative, month_cos, month_sin
 from claimcast.session import ensure_checkpoint_dir
 from claimcast.operators.series import (
+    GROWTH_PERIODS,
     GROWTH_TARGETS,
     LAGS,
     TARGETS,
@@ -36,8 +37,6 @@ from claimcast.operators.series import (
     feature_columns,
 )
 
-# The longest lag or window, and the month before it for growth rates.
-HISTORY_TAIL = max(*LAGS, *WINDOWS) + 1
 DEFAULT_START = _dt.date(2025, 8, 1)
 DEFAULT_HORIZON = 5
 
@@ -75,16 +74,19 @@ def _std_pop(a: Column) -> Column:
 # ---- state ----
 
 def history_state(monthly: DataFrame, keys: Sequence[str] = (), targets: Sequence[str] = TARGETS,
-                  start: _dt.date | None = DEFAULT_START, tail: int = HISTORY_TAIL) -> DataFrame:
+                  start: _dt.date | None = DEFAULT_START, lags: Sequence[int] = LAGS,
+                  windows: Sequence[int] = WINDOWS) -> DataFrame:
     """One row per series: history length, last month, first forecast month
-    and the last ``tail`` values of each target in month order.
+    and the latest values of each target in month order.
 
-    Only the ``tail`` latest months of a series are gathered, so the arrays
-    are bounded whatever the history length.  ``start`` fixes the first
+    Only as many months of a series are gathered as ``lags``, ``windows`` and
+    yearly growth reach back, so the arrays are bounded whatever the history
+    length.  Pass the lags and windows that the steps use.  ``start`` fixes the first
     forecast month for every series; ``None`` uses the month after each
     series' own last month.
     """
     keys = list(keys)
+    tail = max(*lags, *windows, GROWTH_PERIODS) + 1
     latest_first = Window.partitionBy(*keys).orderBy(F.desc("month"))
     ranked = monthly.select(*keys, "month", *[F.col(t).cast("double").alias(t) for t in targets],
                             F.row_number().over(latest_first).alias("_r"),

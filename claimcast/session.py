@@ -29,11 +29,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "claimcast",
-                  shuffle_partitions: int = 8, extra_conf: dict | None = None) -> SparkSession:
-    """Create (or fetch) a session with the recommended settings."""
+                  shuffle_partitions: int | None = None, extra_conf: dict | None = None) -> SparkSession:
+    """Create (or fetch) a session with the recommended settings.
+
+    ``shuffle_partitions`` defaults to 8 on one machine; on a cluster it stays as configured there.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local["):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
