@@ -62,12 +62,11 @@ def policy_exposure(policies: DataFrame, ends: DataFrame, claims: DataFrame) ->
             .withColumn("frequency", F.try_divide(F.col("claims").cast("double"), "exposure")))
 
 
-def reserve_estimate(claims: DataFrame, payments: DataFrame) -> DataFrame:
-    """Amount still to be paid per admission month, by chain ladder.
+def payment_triangle(claims: DataFrame, payments: DataFrame) -> DataFrame | None:
+    """Amounts paid so far (``paid``) per admission month and age in months, and one month later (``next``).
 
     A claim's month is that of its earliest admission.  Repeated payment rows count once;
-    payments without amount, date or admission are left out.  Each development factor is the
-    ratio of paid totals one month apart, over the admission months that are old enough.
+    payments without amount, date or admission are left out.  None without any payment.
     """
     spark = claims.sparkSession
     admitted = claims.filter("admit_ts IS NOT NULL").groupBy("claim_id").agg(claim_month(F.min("admit_ts")).alias("admit_month"))
@@ -79,7 +78,7 @@ def reserve_estimate(claims: DataFrame, payments: DataFrame) -> DataFrame:
     first: dt.date | None = admitted.agg(F.min("admit_month")).first()[0]
     last: dt.date | None = cells.agg(F.max("paid_month")).first()[0]
     if first is None or last is None or last < first:
-        return spark.createDataFrame([], f"admit_month date, paid {MONEY}, factor double, ultimate double, reserve double")
+        return None
 
     def months_after(later, earlier):
         return F.months_between(later, earlier).cast("int")
@@ -89,9 +88,20 @@ def reserve_estimate(claims: DataFrame, payments: DataFrame) -> DataFrame:
     aged = cells.groupBy("admit_month", F.greatest(months_after("paid_month", "admit_month"), F.lit(0)).alias("age")).agg(
         F.sum("amount").alias("amount"))
     by_age = Window.partitionBy("admit_month").orderBy("age")
-    triangle = (grid.join(aged, ["admit_month", "age"], "left")
-                .withColumn("paid", F.sum(F.coalesce("amount", F.lit(0))).over(by_age).cast(MONEY))
-                .withColumn("next", F.lead("paid").over(by_age)))
+    return (grid.join(aged, ["admit_month", "age"], "left")
+            .withColumn("paid", F.sum(F.coalesce("amount", F.lit(0))).over(by_age).cast(MONEY))
+            .withColumn("next", F.lead("paid").over(by_age)).select("admit_month", "age", "paid", "next"))
+
+
+def reserve_estimate(claims: DataFrame, payments: DataFrame) -> DataFrame:
+    """Amount still to be paid per admission month, by chain ladder.
+
+    Each development factor is the ratio of paid totals one month apart, over the admission
+    months that are old enough.
+    """
+    triangle = payment_triangle(claims, payments)
+    if triangle is None:
+        return claims.sparkSession.createDataFrame([], f"admit_month date, paid {MONEY}, factor double, ultimate double, reserve double")
     steps = triangle.filter("next IS NOT NULL").groupBy("age").agg(
         F.coalesce(F.try_divide(F.sum("next").cast("double"), F.sum("paid").cast("double")), F.lit(1.0)).alias("step"))
     # One row per month of age, so a single window over all of them is small.
