@@ -23,12 +23,13 @@ from claimcast.llm.tables import read_table
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|textarea|select|title|object)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>]*+(?<=/)>"
+    r"|<(script|style|noscript|template|iframe|svg|textarea|select|title|object)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*+>?"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+(?=>)|[^>]*+)>"
     r"|</?[a-zA-Z][^<>]*+\Z"
     r"|([^<]+|<)", re.DOTALL | re.IGNORECASE)
-_HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_HINT = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _MARKS = re.compile(r"[.,;:!?…、。，！？]")
 
 # Elements inside a block; all others start and end blocks.
@@ -50,21 +51,31 @@ AROUND = frozenset(
     "complementary contentinfo".split())
 # These elements hold the article too, whatever their names say.
 UNNAMED = frozenset("html body main article".split())
-# Names such as no-sidebar tell of a layout, and post-header is the head of the article itself.
-LAYOUT = frozenset("no not without has with".split())
+# Names such as post-header are the head of the article itself.
 OWN_HEAD = frozenset("article content entry page post story title".split())
+# Words that go with those above in names of page parts.  Other words tell of the content, as in related-work or ad-hoc.
+PARTS = frozenset(
+    "a all area article articles bar block body bottom box btn button buttons center col column container content contents cta "
+    "desktop div entry feed fixed float footer form global group head holder icon icons image img inline inner input item items "
+    "left level line link links list logo main message mid middle mobile module more nav news outer overlay page panel pane policy "
+    "post posts primary promo right row secondary section shell signup site slot social static sticky stories story sub "
+    "tag tags text thread title toggle top unit user view wrap wrapper".split())
+# Ids of headings are made from their words.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 def _hint(tag: str, attributes: str, inside: bool) -> str | None:
     """The word in class, id or role that names an element as surroundings; ``inside``: of an article."""
-    for match in _HINT.findall(attributes) if attributes and tag not in UNNAMED else ():
-        for name in "".join(match).lower().split():
+    for kind, *values in _HINT.findall(attributes) if attributes and tag not in UNNAMED else ():
+        if kind.lower() == "id" and tag in HEADINGS:
+            continue
+        for name in "".join(values).lower().split():
             words = [w for w in re.split(r"[^a-z]+", name) if w]
-            if not LAYOUT.isdisjoint(words[:1]):
+            around = [w for w in words if w in AROUND]
+            if around == ["header"] and (inside or not OWN_HEAD.isdisjoint(words)):
                 continue
-            for word in words:
-                if word in AROUND and not (word == "header" and (inside or not OWN_HEAD.isdisjoint(words))):
-                    return word
+            if around and all(w in AROUND or w in PARTS for w in words):
+                return around[0]
     return None
 
 

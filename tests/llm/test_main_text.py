@@ -30,6 +30,15 @@ def test_names_do_not_drop_the_article():
         assert main_text(page) == whole
 
 
+def test_names_made_of_content_words_stay():
+    """Headings, sections and custom elements whose names only look like page parts."""
+    text = "A long sentence, with clauses, about something. " * 4
+    page = (f'<article><h2 id="social-impact">Impact</h2><p>{text}</p><h2 id="search">Search</h2><p class="ad-hoc">Ad hoc.</p>'
+            f'<section class="related-work"><p>Earlier work.</p></section><svg-icon name="x"></svg-icon><title-bar>Bar</title-bar>'
+            f'<select-menu></select-menu><svg viewBox="0 0 1 1"/><p>Last.</p><div class="related-posts"><p>Other.</p></div></article>')
+    assert main_text(page).split("\n\n") == ["Impact", text.strip(), "Search", "Ad hoc.", "Earlier work.", "Bar", "Last."]
+
+
 def test_short_blocks_of_an_article_stay():
     text = "A long sentence, with clauses, about something. " * 9
     short = "<ul><li>Salt</li><li>Oil</li></ul><table><tr><td>1</td><td>2</td></tr></table>"
