@@ -43,9 +43,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no item of the benchmark table."""
+    """Documents that contain no item of the benchmark table.
+
+    Items of one or two words prove nothing, since any text may hold them.
+    """
     docs = keyed(docs)
-    leaks = contained_items(docs, read_table(spark, sf_dir, "benchmark"), id_column=KEY).select(KEY).distinct()
+    leaks = contained_items(docs, read_table(spark, sf_dir, "benchmark"), id_column=KEY).filter("n_words > 2").select(KEY).distinct()
     return docs.join(leaks, KEY, "left_anti").select(*docs.columns)
 
 
