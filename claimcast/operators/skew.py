@@ -42,7 +42,7 @@ def _default_salts(fact: DataFrame) -> int:
 
 def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
                    max_hot: int = DEFAULT_MAX_HOT, salts: int | None = None,
-                   spread_by: Sequence[str] | None = None) -> DataFrame:
+                   spread_by: Sequence[str] | None = None, hot: DataFrame | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` with hot keys spread by a salt.
 
     ``dim`` must hold at most one row per key (as a resolved dimension does).
@@ -50,11 +50,12 @@ def skew_safe_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
     to the session's shuffle partition count.  ``spread_by`` names the fact
     columns whose hash picks a hot row's salt (a row id is enough); it
     defaults to all fact columns, which makes the scan read all of them.
+    ``hot`` is a short list of hot keys, where the caller has counted them already.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     n = salts or _default_salts(fact)
-    hot = F.broadcast(hot_keys(fact, key, max_hot).withColumn(_HOT, F.lit(True)))
+    hot = F.broadcast((hot_keys(fact, key, max_hot) if hot is None else hot.select(key)).withColumn(_HOT, F.lit(True)))
     # The salt depends only on the row's values, so a retried task salts alike.
     row_hash = F.xxhash64(*[F.col(c) for c in (spread_by or fact.columns)])
     salted_fact = (fact.join(hot, key, "left")
