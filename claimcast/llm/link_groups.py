@@ -58,8 +58,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def search_in_blocks(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of a minor row and another row of its region with similar shingle sets.
+    """Links (a, b) between minor rows and other components of their region.
 
+    Shingle sets are compared in full, and each block gives one link per row and component.
     ``rows`` has region, node, component, minor, blocks and minor_blocks.  Both sides are
     dealt into blocks of about BLOCK rows, so a task holds two blocks whatever the group's
     size.  Rows of one component are not paired.
@@ -80,7 +81,8 @@ def search_in_blocks(rows: DataFrame, texts: DataFrame, width: int, percent: int
                 both = np.add.reduceat(held[rest], starts)
                 held[own] = 0
                 similar = 100 * both >= percent * (sizes[i] + sizes[len(minors):] - both)
-                found += [(node, other) for other in other_nodes[similar & (other_components != component)]]
+                hits = np.flatnonzero(similar & (other_components != component))
+                found += [(node, other_nodes[hits[i]]) for i in np.unique(other_components[hits], return_index=True)[1]]
         return pd.DataFrame(found, columns=["a", "b"])
 
     placed = rows.join(texts.select("node", F.col("text").cast("binary").alias("text")), "node")
@@ -130,6 +132,6 @@ def bucket_components(buckets: DataFrame, texts: DataFrame, width: int, percent:
     few = rows.filter("not large")
     joined = few.filter("minor").select("region", F.col("node").alias("x"), F.col("component").alias("of")).join(few, "region").filter(
         "of != component and (not minor or x < node)").select(F.col("x").alias("a"), F.col("node").alias("b"))
-    found = joined.unionByName(search_in_blocks(rows.filter("large"), texts, width, percent))
-    more = stored(confirm(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "similar-pairs")
-    return connected_components(more.unionByName(links))
+    more = stored(confirm(joined.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "similar-pairs")
+    across = stored(search_in_blocks(rows.filter("large"), texts, width, percent), "links-across-blocks")
+    return connected_components(more.unionByName(across).unionByName(links))

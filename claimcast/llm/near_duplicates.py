@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from claimcast.llm.byte_hash import balanced, shingle_sets
 from claimcast.llm.link_groups import bucket_components, shared_buckets
 from claimcast.llm.tables import read_table, stored
+from claimcast.operators.skew import skew_safe_join
 
 COORDINATES = 48
 # A pair of similarity 0.8 agrees on fewer of 48 coordinates with a probability of 3e-6.
@@ -49,7 +50,8 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
-    ``texts`` has node and text.  Sets hold the shingles themselves, not hashes.
+    ``texts`` has node and text.  Sets hold the shingles themselves, not hashes.  Pairs are
+    written first, so that only texts that occur in one are shuffled.
     """
     def words(text: bytes) -> frozenset[tuple[bytes, ...]]:
         found = text.lower().split()
@@ -68,7 +70,9 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    held = texts.select("node", F.col("text").cast("binary").alias("text"))
+    pairs = stored(pairs, "compared-pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    held = stored(texts.join(nodes, "node", "left_semi").select("node", F.col("text").cast("binary").alias("text")), "compared-texts")
     return (pairs.join(held.toDF("b", "second"), "b").join(held.toDF("a", "first"), "a")
             .select("a", "b", "first", "second").mapInArrow(compare, f"a {kind}, b {kind}"))
 
@@ -80,7 +84,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     Documents are linked when ``width``-word shingle sets have a Jaccard similarity of at least
     ``percent`` (80 or more); ``component_id`` is the smallest id reachable over links and
     ``kept`` marks that document.  A-Z match a-z; a text with fewer words is one shingle.  Null,
-    empty and blank texts are linked with nothing.  Ids must be unique.
+    empty and blank texts are linked with nothing.  Ids must be unique, except null ones: such
+    rows join their group but can't lead it, so they are kept only if no row of it has an id.
     """
     if percent < 80:
         raise ValueError("the match threshold is set for similarities of 80 percent or more")
@@ -98,8 +103,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
         "key", "node", F.row_number().over(of_node.orderBy("n", "key")).alias("rank"), F.count("*").over(of_node).alias("shared"))
     prefixes = stored(ranked.filter(f"rank <= shared - {LEAST_MATCHES - 1}").select("key", "node"), "signature-posts")
     buckets = shared_buckets(prefixes, "signature-buckets")
-    candidates = stored(texts.join(buckets.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
-                        .withColumnRenamed("id", "node"), "candidate-texts")
+    candidates = texts.withColumnRenamed("id", "node")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         signs = own.select("node", "n_shingles", "signature")
@@ -111,10 +115,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
 
     groups = bucket_components(buckets, candidates, width, percent, confirm)
     labels = classes.join(groups, "node", "left").select("shingle_set", F.coalesce("component", "node").alias("component"))
-    found = signed.join(labels, "shingle_set", "left")
+    # Blank texts have one set too, but no group; without a key they are spread like other hot keys.
+    keyed = signed.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("shingle_set")).alias("shingle_set"))
+    found = skew_safe_join(keyed, labels, "shingle_set", "left", spread_by=["id"])
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
     return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
-                        (component == F.col("id")).alias("kept"))
+                        F.coalesce(component == F.col("id"), component.isNull()).alias("kept"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ Paragraphs with equal shingle sets are one class.  Longer classes get MinHash
 bands tuned for high recall; classes that collide in a band are confirmed by
 exact Jaccard similarity, and removals follow connected components.  A short
 paragraph can't differ by one word and stay similar enough, so it needs no band.
-Passages inside otherwise different lines are found by segments, which are cut
-where the words themselves say so and compared word for word.
+Passages inside otherwise different lines, or across short ones, are found by
+segments.  These are cut where the words themselves say so and compared by a
+64-bit hash of their words.  A few repeated words prove nothing, and neither does
+a customary short line; only a long run of repeated segments is a passage.
 """
 
 from __future__ import annotations
@@ -14,13 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimcast.llm.byte_hash import balanced, mix, sequence_hashes, shingle_sets, word_hashes
 from claimcast.llm.link_groups import bucket_components, shared_buckets
 from claimcast.llm.near_duplicates import similar_pairs
 from claimcast.llm.tables import read_table, stored
+from claimcast.operators.skew import skew_safe_join
 
 SHINGLE = 5
 # A pair of similarity 0.8 misses all bands with a probability of (1 - 0.8**3)**12 = 0.0002.
@@ -29,6 +32,8 @@ BANDS, ROWS = 12, 3
 LEAST_BANDED = 4
 # Segments have more words than this, and about twice as many on average.
 REACH = 6
+# The most frequent blocks are joined in parts.
+MOST_HOT = 1000
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -67,8 +72,8 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Cut texts where a word pair has the least hash of its surroundings.
 
     Equal passages are so cut at equal places, wherever their lines begin and end.  Returns
-    for each segment its text, first and last line, first word within the line, number of
-    words and hash.
+    for each segment its text, first and last line, first word within the line and within the
+    text, number of words and hash.
     """
     data, starts, words, borders = word_hashes(texts)
     sizes = np.diff(borders)
@@ -91,7 +96,7 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     line = np.searchsorted(np.flatnonzero(data == 10), starts)
     text_line = np.cumsum([0] + [t.count(b"\n") + 1 for t in texts])[text_of]
     return (text_of[first], (line - text_line)[first], (line - text_line)[end - 1],
-            first - np.searchsorted(line, line[first]), end - first, sequence_hashes(words, first, end).view(np.int64))
+            first - np.searchsorted(line, line[first]), first - borders[text_of[first]], end - first, sequence_hashes(words, first, end).view(np.int64))
 
 
 def repeated_paragraphs(docs: DataFrame, least_words: int = 10, percent: int = 80,
@@ -116,47 +121,61 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = 10, percent: int = 8
 
     grouped = classes.join(groups, "node", "left").select("node", "first", "copies", F.coalesce("component", "node").alias("group_id"))
     firsts = grouped.groupBy("group_id").agg(F.min("first").alias("kept"), F.sum("copies").alias("n")).filter("n > 1")
-    return (lines.join(grouped.select("node", "group_id"), "node").join(firsts, "group_id")
-            .select(F.col("id").alias(id_column), "paragraph", "n_words", "group_id",
-                    ((F.col("id") == F.col("kept.id")) & (F.col("paragraph") == F.col("kept.paragraph"))).alias("kept")))
+    known = stored(grouped.join(firsts, "group_id").select("node", "group_id", "kept", "copies"), "paragraph-groups")
+    # One line may stand in a large part of all documents.
+    hot = known.orderBy(F.desc("copies")).limit(MOST_HOT).select("node")
+    return skew_safe_join(lines.drop("bands"), known.drop("copies"), "node", "inner", spread_by=["id", "paragraph"], hot=hot).select(
+        F.col("id").alias(id_column), "paragraph", "n_words", "group_id",
+        ((F.col("id") == F.col("kept.id")) & (F.col("paragraph") == F.col("kept.paragraph"))).alias("kept"))
 
 
 def _placed_segments(docs: DataFrame) -> DataFrame:
-    """id, paragraph, last_paragraph, first_word, n_words and group_id (hash) of all segments of ``docs`` (id, text)."""
+    """id, paragraph, last_paragraph, first_word, at, n_words and group_id (hash) of all segments of ``docs`` (id, text)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(t or b"").lower() for t in batch.column(1).to_pylist()]
             for part in balanced([len(t) for t in texts], 1 << 20):
                 rows, *columns = segments(texts[part])
-                # Only the ends of texts and of repetitive stretches are shorter.
-                long = columns[3] > REACH
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows[long] + part.start)), *(pa.array(c[long]) for c in columns)],
-                    names=["id", "paragraph", "last_paragraph", "first_word", "n_words", "group_id"])
+                    [batch.column(0).take(pa.array(rows + part.start)), *(pa.array(c) for c in columns)],
+                    names=["id", "paragraph", "last_paragraph", "first_word", "at", "n_words", "group_id"])
 
     return docs.select("id", F.col("text").cast("binary")).mapInArrow(
-        cut, f"id {docs.schema['id'].dataType.simpleString()}, paragraph bigint, last_paragraph bigint, first_word bigint, "
+        cut, f"id {docs.schema['id'].dataType.simpleString()}, paragraph bigint, last_paragraph bigint, first_word bigint, at bigint, "
              "n_words bigint, group_id bigint")
 
 
-def repeated_blocks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Repeated lines of any length, and repeated passages in what is left without them.
+def repeated_blocks(docs: DataFrame, least_run: int = 25, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Repeated lines of ``least_run`` words or more, and repeated passages of that length in what is left.
 
     Returns id, paragraph (line where the block begins), n_words, group_id, kept, kind and
     first_word (within the line).  ``line`` rows are those of ``repeated_paragraphs``.
-    ``segment`` rows are parts of lines or across lines that occur again word for word; an
-    edit only loses the segment that holds it.  Segments of lines to be removed are left out,
-    so the kept one of a group stays in its text.  Ids must be unique.
+    ``segment`` rows are parts of lines or across lines that occur again word for word, and
+    stand in a run of such segments with ``least_run`` words in all; an edit only loses the
+    segment that holds it.  Segments of lines to be removed are left out, so the kept one of a
+    group stays in its text.  Null and empty texts have no blocks.  Ids must be unique.
     """
-    lines = stored(repeated_paragraphs(docs, 1, id_column=id_column, text_column=text_column)
+    lines = stored(repeated_paragraphs(docs, least_run, id_column=id_column, text_column=text_column)
                    .withColumnRenamed(id_column, "id"), "repeated-lines")
     removed = lines.filter("not kept").groupBy("id").agg(F.collect_set("paragraph").alias("removed"))
-    placed = stored(_placed_segments(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))), "segments")
-    left = placed.join(removed, "id", "left").filter(
-        "removed is null or not (array_contains(removed, int(paragraph)) and array_contains(removed, int(last_paragraph)))")
+    placed = _placed_segments(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
+    # Segments are cut twice, which is cheaper than writing the many that occur once.
+    counts = stored(placed.groupBy("group_id").agg(F.count("*").alias("n")).filter("n > 1"), "segment-counts")
+    hot = counts.orderBy(F.desc("n")).limit(MOST_HOT).select("group_id")
+    again = stored(skew_safe_join(placed, counts.select("group_id"), "group_id", "left_semi", spread_by=["id", "at"], hot=hot), "repeated-segments")
+    left = again.join(removed, "id", "left").filter(
+        "removed is null or not (array_contains(removed, int(paragraph)) and array_contains(removed, int(last_paragraph)))").drop("removed")
+
+    in_text = Window.partitionBy("id").orderBy("at")
+    opens = F.when(F.lag(F.col("at") + F.col("n_words")).over(in_text) == F.col("at"), 0).otherwise(1)
+    runs = left.withColumn("opens", opens).withColumn("run", F.sum("opens").over(in_text))
+    long = stored(runs.withColumn("run_words", F.sum("n_words").over(Window.partitionBy("id", "run"))).filter(F.col("run_words") >= least_run)
+                  .drop("opens", "run", "run_words"), "repeated-runs")
+
     place = F.struct("id", "paragraph", "first_word")
-    firsts = left.groupBy("group_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    passages = left.join(firsts, "group_id").select(
+    firsts = stored(long.groupBy("group_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1"), "repeated-passages")
+    hot = firsts.orderBy(F.desc("n")).limit(MOST_HOT).select("group_id")
+    passages = skew_safe_join(long, firsts.drop("n"), "group_id", "inner", spread_by=["id", "at"], hot=hot).select(
         "id", F.col("paragraph").cast("int"), "n_words", "group_id", (place == F.col("first")).alias("kept"),
         F.lit("segment").alias("kind"), "first_word")
     return (lines.withColumns({"kind": F.lit("line"), "first_word": F.lit(0).cast("bigint")})
@@ -164,5 +183,5 @@ def repeated_blocks(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def document_paragraph_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All repeated lines and passages of all documents."""
+    """Repeated lines and passages of 25 words or more in all documents."""
     return repeated_blocks(read_table(spark, data_dir, "documents"))

@@ -88,8 +88,8 @@ def test_passages_inside_different_lines(spark):
     texts = [" ".join(some(200) + shared + some(150)), " ".join(some(90) + shared[:30]) + "\n" + " ".join(shared[30:] + some(200)),
              " ".join(some(100) + periodic + some(90)), " ".join(some(170) + periodic + some(120)),
              f"{short}\n" + " ".join(some(30)), " ".join(some(30)) + f"\n{short}", None, ""]
-    copied = " ".join(some(100))
-    texts += [copied, copied]
+    copied, verse = " ".join(some(100)), "\n".join(" ".join(some(4)) for _ in range(20))
+    texts += [copied, copied, " ".join(some(70)) + f"\n{verse}\n" + " ".join(some(9)), f"{verse}\n" + " ".join(some(90))]
     rows = repeated_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     found = {}
     for r in rows:
@@ -98,9 +98,17 @@ def test_passages_inside_different_lines(spark):
     for group in found.values():
         assert len(group) > 1 and len({words for *_, words in group}) == 1
         assert [kept for kept, *_ in sorted(group, key=lambda g: g[1])].count(True) == 1
+    # A short line that two texts share is no passage; many short lines in a row are one.
     places = {(r.kind, r.doc_id) for r in rows}
-    assert places == {("segment", i) for i in range(4)} | {("line", i) for i in (4, 5, 8, 9)}
+    assert places == {("segment", i) for i in (0, 1, 2, 3, 10, 11)} | {("line", i) for i in (8, 9)}
     assert sum(r.n_words for r in rows if r.doc_id == 1) >= 30
+    assert repeated_blocks(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_without_id_never_lead_a_group(spark):
+    docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (None, "x y"), (None, "")], "doc_id long, text string")
+    found = sorted((str(r.doc_id), str(r.component_id), r.kept) for r in near_duplicate_groups(docs).collect())
+    assert found == [("4", "4", True), ("None", "4", False), ("None", "None", True), ("None", "None", True)]
 
 
 def test_large_groups_are_searched_in_blocks(spark, monkeypatch):
