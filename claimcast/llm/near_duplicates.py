@@ -92,9 +92,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = stored(signatures(texts, width), "signatures")
     filled = signed.filter("n_shingles > 0")
-    classes = filled.groupBy("shingle_set").agg(F.min("id").alias("node"))
-    own = stored(filled.join(classes.select("node"), F.col("id") == F.col("node"), "left_semi")
-                 .select(F.col("id").alias("node"), "n_shingles", "signature"), "signature-classes")
+    # The smallest id brings its signature along, so that no join has to fetch it.
+    classes = stored(filled.groupBy("shingle_set").agg(
+        F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.min_by("signature", "id").alias("signature")), "signature-classes")
+    own = classes.filter("node is not null").select("node", "n_shingles", "signature", F.transform(
+        "signature", lambda x: (x.bitwiseAND(255) - 128).cast("tinyint")).alias("marks"))
 
     posts = own.select("node", F.explode("signature").alias("key"))
     common = posts.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
@@ -106,15 +108,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     candidates = texts.withColumnRenamed("id", "node")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        signs = own.select("node", "n_shingles", "signature")
-        both = pairs.join(signs.toDF("a", "n_a", "s_a"), "a").join(signs.toDF("b", "n_b", "s_b"), "b")
+        # One byte of each coordinate is enough to count matches: none is missed, and few are added by chance.
+        signs = own.select("node", "n_shingles", "marks")
+        both = pairs.join(signs.toDF("a", "n_a", "m_a"), "a").join(signs.toDF("b", "n_b", "m_b"), "b")
         near = both.filter(
             (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            & (F.size(F.array_intersect("s_a", "s_b")) >= LEAST_MATCHES))
+            & (F.size(F.filter(F.zip_with("m_a", "m_b", lambda x, y: x == y), lambda same: same)) >= LEAST_MATCHES))
         return similar_pairs(near.select("a", "b"), candidates, width, percent)
 
     groups = bucket_components(buckets, candidates, width, percent, confirm)
-    labels = classes.join(groups, "node", "left").select("shingle_set", F.coalesce("component", "node").alias("component"))
+    labels = classes.select("shingle_set", "node").join(groups, "node", "left").select("shingle_set", F.coalesce("component", "node").alias("component"))
     # Blank texts have one set too, but no group; without a key they are spread like other hot keys.
     keyed = signed.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("shingle_set")).alias("shingle_set"))
     found = skew_safe_join(keyed, labels, "shingle_set", "left", spread_by=["id"])
