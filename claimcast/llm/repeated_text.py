@@ -123,6 +123,11 @@ def _remove(docs: DataFrame, length: int, reach: int) -> DataFrame:
                                 "n_spans bigint, kept_sha256 string, kept binary")
 
 
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` that several rows have."""
+    return stored(rows.groupBy(key).agg(F.count("*").alias("n")).filter("n > 1").select(key), f"repeated-{key}s")
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that starts anywhere else too.
 
@@ -133,17 +138,20 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
     sample = length * 3 // 4
     reach = length - sample
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
-    found = stored(_find_anchors(texts, length, sample), "anchors")
+    # Most anchors and windows occur once.  They are hashed twice, first to count and then to
+    # place those that repeat, which is cheaper than writing them all.
+    grams = _repeated(_find_anchors(texts, length, sample), "gram")
+    found = stored(_find_anchors(texts, length, sample).join(grams, "gram", "left_semi"), "shared-anchors")
     variants = found.groupBy("gram", "around").agg(F.count("*").alias("copies"), F.min(F.struct("id", "at")).alias("lead"))
-    grams = variants.groupBy("gram").agg(F.sum("copies").alias("n"), F.count("*").alias("variants")).filter("n > 1")
-    shared = stored(variants.join(grams, "gram").select("gram", "around", "copies", "variants", "lead"), "shared-anchors")
-    whole = (found.join(shared.filter("copies > 1").select("gram", "around"), ["gram", "around"], "left_semi")
+    several = variants.groupBy("gram").agg(F.count("*").alias("variants")).filter("variants > 1").select("gram")
+    variants = stored(variants.join(several.withColumn("open", F.lit(True)), "gram", "left"), "anchor-surroundings")
+    whole = (found.join(variants.filter("copies > 1").select("gram", "around"), ["gram", "around"], "left_semi")
              .groupBy("id").agg(F.collect_list("at").alias("whole")))
     # One text of each kind of surroundings stands for all in matching windows.
-    leads = shared.filter("variants > 1").groupBy(F.col("lead.id").alias("id")).agg(F.collect_list("lead.at").alias("open"))
-    windows = stored(_window_hashes(texts.join(leads, "id"), length, reach), "windows")
-    twice = windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window")
-    single = windows.join(twice, "window", "left_semi").groupBy("id").agg(F.collect_list("at").alias("single"))
+    leads = stored(variants.filter("open").groupBy(F.col("lead.id").alias("id")).agg(F.collect_list("lead.at").alias("open")), "open-anchors")
+    opened = stored(texts.join(leads, "id"), "open-texts")
+    twice = _repeated(_window_hashes(opened, length, reach), "window")
+    single = _window_hashes(opened, length, reach).join(twice, "window", "left_semi").groupBy("id").agg(F.collect_list("at").alias("single"))
     marked = texts.join(whole.join(single, "id", "full"), "id", "left").select("id", "text", "whole", "single")
     return _remove(marked, length, reach).withColumnRenamed("id", id_column)
 
