@@ -85,7 +85,7 @@ def search_in_blocks(rows: DataFrame, texts: DataFrame, width: int, percent: int
                 found += [(node, other_nodes[hits[i]]) for i in np.unique(other_components[hits], return_index=True)[1]]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    placed = rows.join(texts.select("node", F.col("text").cast("binary").alias("text")), "node")
+    placed = stored(rows.join(texts.select("node", F.col("text").cast("binary").alias("text")), "node"), "large-region-texts")
 
     def dealt(side: DataFrame, own: str, other: str, own_block: str, other_block: str) -> DataFrame:
         # New column identities, since both sides come from the same rows.
@@ -133,5 +133,7 @@ def bucket_components(buckets: DataFrame, texts: DataFrame, width: int, percent:
     joined = few.filter("minor").select("region", F.col("node").alias("x"), F.col("component").alias("of")).join(few, "region").filter(
         "of != component and (not minor or x < node)").select(F.col("x").alias("a"), F.col("node").alias("b"))
     more = stored(confirm(joined.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "similar-pairs")
-    across = stored(search_in_blocks(rows.filter("large"), texts, width, percent), "links-across-blocks")
+    # Written on their own, so that Spark sees how few they are before it shuffles any text.
+    large = stored(rows.filter("large"), "large-regions")
+    across = stored(search_in_blocks(large, texts, width, percent), "links-across-blocks")
     return connected_components(more.unionByName(across).unionByName(links))
