@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimcast.llm.byte_hash import balanced, shingle_sets
 from claimcast.llm.link_groups import bucket_components, shared_buckets
-from claimcast.llm.tables import read_table, stored
+from claimcast.llm.tables import read_table, stored, with_ids
 from claimcast.operators.skew import skew_safe_join
 
 COORDINATES = 48
@@ -71,8 +71,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
 
     kind = pairs.schema["a"].dataType.simpleString()
     pairs = stored(pairs, "compared-pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    held = stored(texts.join(nodes, "node", "left_semi").select("node", F.col("text").cast("binary").alias("text")), "compared-texts")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    held = stored(with_ids(texts, nodes, "node").select("node", F.col("text").cast("binary").alias("text")), "compared-texts")
     return (pairs.join(held.toDF("b", "second"), "b").join(held.toDF("a", "first"), "a")
             .select("a", "b", "first", "second").mapInArrow(compare, f"a {kind}, b {kind}"))
 
