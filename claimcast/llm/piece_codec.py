@@ -1,12 +1,10 @@
 """SentencePiece encoding and decoding of whole texts.
 
-Long texts are cut into chunks that are encoded on their own.  A chunk is
-summarised by its state at both borders: the part before its first safe border
-and the part after its last one.  Such summaries combine associatively, so the
-texts between safe borders can be encoded in any order and joined.  A border is
-safe at a single space between two other characters, since no piece of the
-vocabulary holds a space mark after another character; the codec checks this
-for each model.  The result equals encoding the whole text at once.
+Long texts are cut into chunks that are encoded on their own, and their ids are
+joined.  Cuts lie at safe borders only: a single space between two letters or
+digits, since no piece of the vocabulary holds a space mark after another
+character.  The codec checks this for each model.  The result equals encoding
+the whole text at once.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from claimcast.llm.tables import read_table
 
@@ -85,20 +84,24 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
         encode, f"`{id_column}` {kind}, n_tokens bigint, token_ids array<int>")
 
 
-def decode_texts(encoded: DataFrame, model: bytes, id_column: str = "doc_id", ids_column: str = "token_ids") -> DataFrame:
-    """Texts from piece ids: id, text.  Null and empty lists give an empty text."""
+def decode_texts(encoded: DataFrame, model: bytes, ids_column: str = "token_ids", text_column: str = "text") -> DataFrame:
+    """``encoded`` with the text of its piece ids as ``text_column``, which replaces a column of that name.
+
+    Null and empty lists give an empty text.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(model)
+    rows = encoded.drop(text_column)
+    place, names = rows.columns.index(ids_column), [*rows.columns, text_column]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                texts = codec.decode([ids or [] for ids in batch.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=[id_column, "text"])
+                texts = codec.decode([ids or [] for ids in batch.column(place).to_pylist()])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=names)
 
-    kind = encoded.schema[id_column].dataType.simpleString()
-    return encoded.select(id_column, ids_column).mapInArrow(decode, f"`{id_column}` {kind}, text string")
+    return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField(text_column, StringType())]))
 
 
 def read_piece_model(tokenizer_dir: str | None = None) -> bytes:
@@ -108,5 +111,11 @@ def read_piece_model(tokenizer_dir: str | None = None) -> bytes:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of all documents."""
-    return encode_texts(read_table(spark, data_dir, "documents"), read_piece_model())
+    """Piece ids of all documents, and whether decoding them gives the text back (null: empty)."""
+    model = read_piece_model()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    digest = F.sha2(F.col("text").cast("binary"), 256)
+    # The digest travels with the id, so that no join is needed to compare the texts.
+    encoded = encode_texts(docs.withColumn("doc_id", F.struct("doc_id", digest.alias("digest"))), model)
+    return decode_texts(encoded, model).select(
+        "doc_id.doc_id", "n_tokens", "token_ids", (digest == F.col("doc_id.digest")).alias("restored"))

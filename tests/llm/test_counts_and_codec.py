@@ -71,3 +71,17 @@ def test_chunks_encode_like_the_whole_text(monkeypatch):
 def test_empty_table(docs):
     none = docs.filter("doc_id < 0")
     assert piece_codec.encode_texts(none, piece_codec.read_piece_model()).count() == 0
+
+
+def test_decoding_keeps_the_other_columns(spark):
+    model = piece_codec.read_piece_model()
+    ids = piece_codec.PieceCodec(model).encode(["two  words\n"])[0]
+    rows = spark.createDataFrame([(1, ids, "old"), (None, [], "old"), (3, None, None)], "n int, token_ids array<int>, text string")
+    assert [(r.n, r.text) for r in piece_codec.decode_texts(rows, model).collect()] == [(1, "two  words\n"), (None, ""), (3, "")]
+
+
+def test_documents_come_back_from_their_pieces(spark, tmp_path):
+    texts = [*TEXTS, None, "word " * 50_000]
+    spark.createDataFrame([(n % 5 or None, t) for n, t in enumerate(texts)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = piece_codec.document_pieces(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts) and all(r.restored for r in rows)
