@@ -13,7 +13,9 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +64,13 @@ def _codec(model: bytes) -> PieceCodec:
     return _workers.get(key) or _workers.setdefault(key, PieceCodec(model))
 
 
+def _lists(column: pa.ListArray) -> list[list[int]]:
+    """The lists of ``column``, null ones empty; much faster than converting each entry on its own."""
+    entries = column.flatten().to_numpy(zero_copy_only=False).tolist()
+    ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+    return [entries[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+
 def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Piece ids of every text: id, n_tokens, token_ids.
 
@@ -75,8 +84,11 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 ids = codec.encode([t or "" for t in batch.column(1).to_pylist()])
+                sizes = np.array([len(i) for i in ids], np.int64)
+                lists = pa.ListArray.from_arrays(
+                    np.cumsum([0, *sizes]).astype(np.int32), np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32()))],
+                    [batch.column(0), pa.array(sizes), lists],
                     names=[id_column, "n_tokens", "token_ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
@@ -98,7 +110,7 @@ def decode_texts(encoded: DataFrame, model: bytes, ids_column: str = "token_ids"
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                texts = codec.decode([ids or [] for ids in batch.column(place).to_pylist()])
+                texts = codec.decode(_lists(batch.column(place)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=names)
 
     return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField(text_column, StringType())]))
