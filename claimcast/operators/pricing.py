@@ -88,6 +88,15 @@ def segment_premiums(segments: DataFrame) -> DataFrame:
 
 # ---- large claims ----
 
+def with_group_values(amounts: DataFrame, groups: DataFrame) -> DataFrame:
+    """``amounts`` (whole, care_type) with the values of their group, or without a row where it has none.
+
+    ``groups`` (g_whole, g_type) holds one row per care type and one for all.  It is broadcast,
+    because a shuffle by group would send every amount of the table to one task.
+    """
+    return amounts.join(F.broadcast(groups), (F.col("whole") == F.col("g_whole")) & F.col("care_type").eqNullSafe(F.col("g_type")))
+
+
 def large_claim_tail(claims: DataFrame, share: float = 0.01) -> DataFrame:
     """Power-law tail of the largest approved amounts, per care type and for all.
 
@@ -102,11 +111,10 @@ def large_claim_tail(claims: DataFrame, share: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.percentile_approx("amount", max(0.0, 1 - 3 * share), 10_000).alias("floor"))
     groups = groups.select(F.col("whole").alias("g_whole"), F.col("care_type").alias("g_type"), "n",
                            F.floor(F.col("n") * share + 1e-9).alias("k"), "floor").checkpoint()
-    same = (F.col("whole") == F.col("g_whole")) & F.col("care_type").eqNullSafe(F.col("g_type"))
-    large = amounts.join(groups, same & (F.col("k") > 0) & (F.col("amount") >= F.col("floor"))).select("whole", "care_type", "amount", "k")
+    large = with_group_values(amounts, groups.filter("k > 0")).filter("amount >= floor").select("whole", "care_type", "amount", "k")
     ranked = positions_within_groups(large, ["whole", "care_type"], [F.desc("amount")], "above").filter("above <= k").checkpoint()
     limits = ranked.filter("above = k").select(F.col("whole").alias("g_whole"), F.col("care_type").alias("g_type"), F.col("amount").alias("threshold"))
-    tails = (ranked.filter("above < k").join(limits, same).groupBy("whole", "care_type").agg(
+    tails = (with_group_values(ranked.filter("above < k"), limits).groupBy("whole", "care_type").agg(
         F.max("threshold").alias("threshold"), F.sum(F.log(F.col("amount") / F.col("threshold"))).alias("logs"),
         F.avg(F.col("amount") - F.col("threshold")).alias("mean_excess")))
     index = F.try_divide(F.col("k").cast("double"), "logs")
@@ -114,6 +122,7 @@ def large_claim_tail(claims: DataFrame, share: float = 0.01) -> DataFrame:
     def exceeded_once_in(m: int) -> Column:
         return (F.col("threshold") * F.pow(m * F.col("k") / F.col("n"), 1 / F.col("tail_index"))).alias(f"one_in_{m}")
 
+    same = (F.col("whole") == F.col("g_whole")) & F.col("care_type").eqNullSafe(F.col("g_type"))
     return groups.join(tails, same, "left").withColumn("tail_index", index).select(
         F.col("g_type").alias("care_type"), "n", "threshold", "tail_index", "mean_excess", exceeded_once_in(1000), exceeded_once_in(10_000))
 

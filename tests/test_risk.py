@@ -76,6 +76,18 @@ def test_equal_amounts_have_no_tail(spark):
     assert {(r.care_type, r.n, r.threshold, r.tail_index, r.mean_excess, r.one_in_1000) for r in rows} == {(None, 300, 5.0, None, 0.0, None), ("ALL", 300, 5.0, None, 0.0, None)}
 
 
+def test_amounts_of_one_group_stay_spread_over_tasks(spark):
+    amounts = spark.range(0, 4000, 1, 4).select(F.lit(True).alias("whole"), F.lit("ALL").alias("care_type"), F.col("id").cast("double").alias("amount"))
+    groups = spark.range(1).select(F.lit(True).alias("g_whole"), F.lit("ALL").alias("g_type"), F.lit(7).alias("k"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        held = pricing.with_group_values(amounts, groups).groupBy(F.spark_partition_id().alias("part")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [r["count"] for r in held] == [1000] * 4
+
+
 def test_any_past_state_holds_each_claim_once(spark, odd_dir):
     claims, later = read_claims(spark, odd_dir), read_claims(spark, odd_dir, "claims_resent")
     versions = timelines.claim_versions(claims, later).cache()
