@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from claimcast.functions.columns import clamp_non_negative
 from claimcast.operators.series import TARGETS
+from claimcast.session import ensure_checkpoint_dir
 
 ROWS_PER_TRAINING_PARTITION = 200_000
 MOST_STORED = 32
@@ -132,8 +133,12 @@ def _fit_cached(kind: str, train: DataFrame, feature_cols, targets, params, make
         with _STORE_LOCK:
             if key in _STORE:
                 return _STORE[key]
-        parts = max(1, math.ceil(key[2][0] / ROWS_PER_TRAINING_PARTITION))
-        models = _fit_each(frame.coalesce(parts), targets, make)
+        rows = frame.coalesce(max(1, math.ceil(key[2][0] / ROWS_PER_TRAINING_PARTITION)))
+        if kind == "boosted":
+            # Each tree takes several jobs, whose tasks all carry the plan behind their rows.
+            ensure_checkpoint_dir(frame.sparkSession)
+            rows = rows.checkpoint()
+        models = _fit_each(rows, targets, make)
     finally:
         frame.unpersist()
     with _STORE_LOCK:

@@ -38,6 +38,19 @@ def test_importances_are_ranked_and_sum_to_one(spark, small_dir):
     assert len(top) == 15 and set(top["rank"]) == {1, 2, 3, 4, 5}
 
 
+def test_boosted_fits_do_not_carry_the_feature_plan(spark, small_dir, monkeypatch):
+    plans = []
+
+    def note(frame, targets, make):
+        plans.append(frame._jdf.queryExecution().toString())
+        return {}
+
+    monkeypatch.setattr(ml, "_fit_each", note)
+    monkeypatch.setattr(ml, "_STORE", {})
+    fp.boosted_models(fp.portfolio_history(spark, small_dir), FAST)
+    assert len(plans) == 1 and "Window" not in plans[0]
+
+
 def test_submission_ids_signs_and_rounding(spark, small_dir):
     sub = fp.claim_forecast_submission(spark, small_dir, params=FAST).toPandas()
     months = ["2025_08", "2025_09", "2025_10", "2025_11", "2025_12"]
